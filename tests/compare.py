@@ -21,6 +21,11 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _arrow_table(rel):
+    t = rel.arrow()
+    return t.read_all() if hasattr(t, "read_all") else t
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -56,7 +61,7 @@ def _same(a, b, tol: float) -> bool:
 def assert_matches_sql(result, sql: str, tables_dir: str, tol: float = 1e-9) -> None:
     """The Spark DataFrame ``result`` equals the DuckDB answer of ``sql`` as a multiset of rows."""
     got = result.toPandas()
-    want = duck(tables_dir).sql(sql).df()
+    want = _arrow_table(duck(tables_dir).sql(sql)).to_pandas()
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows(got), rows(want)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
