@@ -1,11 +1,13 @@
 """PageRank over a weighted directed graph held as DataFrames.
 
 Scores live in a DataFrame with one row per node.  Each iteration joins the
-edges with the current scores, sums the incoming mass per node and adds the
-teleport and dangling-node mass; one small aggregate per iteration returns the
-L1 change and the next dangling mass to the driver as two numbers.  The score
-frame is cached between iterations and checkpointed every few iterations to
-keep the plan short.
+edge probabilities with the current scores, sums the incoming mass per node and
+adds the teleport and dangling-node mass.  Edges and scores are hash
+partitioned by node once, with the same partition count, so the join in each
+iteration needs no shuffle; the only shuffle is the sum by destination.  One
+small aggregate per iteration returns the L1 change and the next dangling mass
+to the driver as two numbers, and the score frame is checkpointed each
+iteration so the plan never grows.
 """
 
 from __future__ import annotations
@@ -14,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 200,
-    checkpoint_every: int = 10,
 ) -> DataFrame:
     """Stationary visit probability of a random surfer.
 
@@ -28,36 +33,44 @@ def pagerank(
     positive ``weight``.  From a node the surfer follows an out-edge with
     probability proportional to its weight; a node without out-edges jumps to
     every node uniformly.  With probability ``1 - damping`` it teleports
-    uniformly.  Returns ``node, score`` with scores summing to 1.
+    uniformly.  Iterates until the L1 change is below ``tol``.  Returns
+    ``node, score`` with scores summing to 1.
     """
     spark = nodes.sparkSession
+    parts = _partitions(nodes)
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    probs = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-    probs = probs.cache()
+    probs = (
+        edges.join(out, "src")
+        .select(F.col("src").alias("node"), "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+        .repartition(parts, "node")
+        .checkpoint(eager=True)
+    )
     flagged = (
         nodes.select("node")
         .distinct()
         .join(out.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
         .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-        .cache()
+        .repartition(parts, "node")
+        .checkpoint(eager=True)
     )
     n = flagged.count()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
-    scores = flagged.select("node", "dangling", F.lit(1.0 / n).alias("score")).cache()
+    scores = flagged.select("node", "dangling", F.lit(1.0 / n).alias("score"))
     dangling_mass = scores.where("dangling").agg(F.sum("score")).first()[0] or 0.0
-    for i in range(max_iter):
+    for _ in range(max_iter):
         incoming = (
-            probs.join(scores.select(F.col("node").alias("src"), "score"), "src")
-            .groupBy("dst")
+            probs.join(scores.select("node", "score"), "node")
+            .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("score") * F.col("p")).alias("inc"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = (
-            flagged.join(incoming.withColumnRenamed("dst", "node"), "node", "left")
+            flagged.join(incoming, "node", "left")
             .select("node", "dangling", (F.lit(base) + damping * F.coalesce("inc", F.lit(0.0))).alias("score"))
+            .repartition(parts, "node")
+            .checkpoint(eager=True)
         )
-        new = new.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else new.cache()
         stats = (
             new.join(scores.select("node", F.col("score").alias("old")), "node")
             .agg(
@@ -66,7 +79,6 @@ def pagerank(
             )
             .first()
         )
-        scores.unpersist()
         scores = new
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
