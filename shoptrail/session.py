@@ -41,14 +41,17 @@ def local_session(app_name: str = "shoptrail", cores: str = "*", shuffle_partiti
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a private one if unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    Uses ``spark.checkpoint.dir`` (or a folder already given to the context);
+    only when neither is set does it create a private temporary folder and
+    register it with the context, as a local run or a test needs.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="shoptrail-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
