@@ -34,3 +34,22 @@ def shop_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered but not yet loaded files, one row per text line per delivery."""
     return read_table(spark, tables_dir, LANDING_LINES)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table read as a stream of its files, with the stored schema.
+
+    A table kept as a folder is streamed file by file as files arrive.  A
+    table kept as a single file is streamed through a glob that matches only
+    that file, because a file-stream source needs a folder or a pattern.
+    """
+    import os
+
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isdir(path) or "://" in path:
+        return reader.parquet(path)
+    return reader.option("basePath", tables_dir.rstrip("/")).parquet(path[:-1] + "[" + path[-1] + "]")
