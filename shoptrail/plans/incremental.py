@@ -34,10 +34,10 @@ def user_bucket(col: str = "user_id", buckets: int = USER_BUCKETS) -> F.Column:
 
 def _ends(rows: DataFrame, ts: str, n: str, last: bool, prefix: str) -> DataFrame:
     """Per session, the earliest (or latest) ``ts`` and the summed ``n`` at it."""
-    pick = F.max if last else F.min
+    pick, pick_by = (F.max, F.max_by) if last else (F.min, F.min_by)
     per_time = rows.where(F.col(ts).isNotNull()).groupBy(*SESSION, F.col(ts).alias("t")).agg(F.sum(n).alias("n"))
-    e = per_time.groupBy(*SESSION).agg(pick(F.struct("t", "n")).alias("e"))
-    return e.select(*SESSION, F.col("e.t").alias(f"{prefix}_ts"), F.col("e.n").cast("long").alias(f"{prefix}_n"))
+    e = per_time.groupBy(*SESSION).agg(pick("t").alias(f"{prefix}_ts"), pick_by("n", "t").alias(f"{prefix}_n"))
+    return e.withColumn(f"{prefix}_n", F.col(f"{prefix}_n").cast("long"))
 
 
 def session_endpoints(views: DataFrame, transactions: DataFrame) -> DataFrame:
