@@ -5,6 +5,8 @@ from shoptrail.functions.validity import (
     SESSION,
     counted_transactions,
     counted_views,
+    enforce_contract,
+    rejection_reason,
     text_fits,
     transaction_ok,
     view_ok,
@@ -25,6 +27,8 @@ __all__ = [
     "audit_stamp",
     "counted_transactions",
     "counted_views",
+    "enforce_contract",
+    "rejection_reason",
     "epoch_day",
     "event_date",
     "hour_of_day",

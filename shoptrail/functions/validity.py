@@ -54,3 +54,29 @@ def counted_views(views: DataFrame) -> DataFrame:
 def counted_transactions(transactions: DataFrame) -> DataFrame:
     """Rows of the transaction store that count in reports."""
     return transactions.where(transaction_ok())
+
+
+def rejection_reason(kind: str) -> Column:
+    """First column of a stored row that breaks the contract, or null when the row is valid.
+
+    ``kind`` is ``"views"`` or ``"transactions"``; the order checked is user,
+    session, time, then page or transaction kind.
+    """
+    measure = "page" if kind == "views" else "transaction"
+    measure_ok = text_fits(measure) if kind == "views" else (F.col(measure).isNotNull() & (F.length(measure) == 1))
+    return (
+        F.when(~text_fits("user_id"), F.lit("user_id"))
+        .when(~text_fits("session_id"), F.lit("session_id"))
+        .when(F.col("timestamp").isNull(), F.lit("timestamp"))
+        .when(~measure_ok, F.lit(measure))
+    )
+
+
+def enforce_contract(df: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Split stored-shape rows into (valid rows, rejected rows with a ``reason`` column).
+
+    A constrained database insert would refuse the rejected rows; here they can
+    be quarantined instead.  Valid rows keep their columns unchanged.
+    """
+    checked = df.withColumn("reason", rejection_reason(kind))
+    return checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())
