@@ -31,6 +31,32 @@ SESSION_FEATURES = [
 ]
 
 
+def prior_sessions(sessions: DataFrame) -> DataFrame:
+    """Per session, how many sessions its user started before it (by first view, then id).
+
+    A window over all sessions of a user would sort a heavy user's sessions in
+    one task.  Instead: sessions per (user, day), a running total over the
+    user's days (one row per active day), plus the rank within the day.
+    """
+    day = F.floor(F.col("first_view").cast("long") / 86400)
+    s = sessions.select(*SESSION, "first_view", day.alias("day"))
+    per_day = s.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    before = per_day.select(
+        "user_id",
+        "day",
+        F.coalesce(
+            F.sum("n").over(Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("before"),
+    )
+    within = s.withColumn(
+        "within", F.row_number().over(Window.partitionBy("user_id", "day").orderBy("first_view", "session_id")) - 1
+    )
+    return within.join(before, ["user_id", "day"]).select(
+        *SESSION, (F.col("before") + F.col("within")).cast("long").alias("prior_sessions")
+    )
+
+
 def session_features(views: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per session with a counted view: browsing features and the purchase label."""
     v = counted_views(views)
@@ -42,10 +68,7 @@ def session_features(views: DataFrame, transactions: DataFrame) -> DataFrame:
     )
     bought = counted_transactions(transactions).select(*SESSION).distinct().withColumn("purchased", F.lit(1.0))
     s = s.join(bought, list(SESSION), "left").withColumn("purchased", F.coalesce("purchased", F.lit(0.0)))
-    # Sessions the user started earlier: a window over one row per session of the user.
-    prior = F.count(F.lit(1)).over(
-        Window.partitionBy("user_id").orderBy("first_view", "session_id").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    s = s.join(prior_sessions(s), list(SESSION))
     hour = hour_of_day("first_view").cast("double")
     angle = hour * (2.0 * 3.141592653589793 / 24.0)
     return s.select(
@@ -58,7 +81,7 @@ def session_features(views: DataFrame, transactions: DataFrame) -> DataFrame:
         (1.0 - F.col("distinct_pages") / F.col("views")).alias("repeat_share"),
         F.sin(angle).alias("start_hour_sin"),
         F.cos(angle).alias("start_hour_cos"),
-        F.log1p(prior).alias("log_prior_sessions"),
+        F.log1p("prior_sessions").alias("log_prior_sessions"),
     )
 
 

@@ -112,8 +112,16 @@ def hourly_dropped_rows(spark: SparkSession, root: str) -> int:
 
 
 # --------------------------------------------------------------------------- nearest-page attribution
-_VIEW_STATE = "user_id string, session_id string, timestamp int, page string"
-_TRANS_STATE = "user_id string, session_id string, timestamp int, transaction string"
+_VIEW_STATE = "user_id string, session_id string, timestamp int, page string, bucket int"
+_TRANS_STATE = "user_id string, session_id string, timestamp int, transaction string, bucket int"
+
+#: Hash buckets of sessions in the stored state, so a micro-batch reads only
+#: the buckets of the sessions it touches.
+STATE_BUCKETS = 64
+
+
+def _session_bucket() -> F.Column:
+    return F.pmod(F.xxhash64(*SESSION), F.lit(STATE_BUCKETS)).cast("int")
 
 
 def _credits(views: DataFrame, transactions: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -135,12 +143,15 @@ def start_nearest_page_attribution(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.cache()
-        write_batch(batch.where("is_view").select(*SESSION, "timestamp", "page"), view_state, batch_id)
-        write_batch(batch.where("not is_view").select(*SESSION, "timestamp", "transaction"), trans_state, batch_id)
+        batch = batch.withColumn("bucket", _session_bucket()).cache()
+        write_batch(batch.where("is_view").select(*SESSION, "timestamp", "page", "bucket"), view_state, batch_id, ("bucket",))
+        write_batch(
+            batch.where("not is_view").select(*SESSION, "timestamp", "transaction", "bucket"), trans_state, batch_id, ("bucket",)
+        )
         touched = batch.select(*SESSION).distinct()
-        sv = read_batches(spark, view_state, _VIEW_STATE)
-        st = read_batches(spark, trans_state, _TRANS_STATE)
+        buckets = [r[0] for r in batch.select("bucket").distinct().collect()]
+        sv = read_batches(spark, view_state, _VIEW_STATE).where(F.col("bucket").isin(buckets))
+        st = read_batches(spark, trans_state, _TRANS_STATE).where(F.col("bucket").isin(buckets))
         old = _credits(sv.where(F.col(BATCH_ID) < batch_id), st.where(F.col(BATCH_ID) < batch_id), touched)
         new = _credits(sv.where(F.col(BATCH_ID) <= batch_id), st.where(F.col(BATCH_ID) <= batch_id), touched)
         delta = (

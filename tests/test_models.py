@@ -32,3 +32,16 @@ def test_segments_cover_users_once(spark, sf_mid):
     assert [r.m for r in stats] == sorted(r.m for r in stats)
     again = models.run_user_behavior_segments(spark, sf_mid)
     assert seg.join(again.withColumnRenamed("segment", "s2"), "user_id").where("segment != s2").count() == 0
+
+
+def test_prior_sessions_match_single_window(spark, sf_mid):
+    from pyspark.sql import Window
+
+    from shoptrail.functions import counted_views
+    from shoptrail.sources import stores
+    s = counted_views(stores.page_views(spark, sf_mid)).groupBy("user_id", "session_id").agg(
+        F.min("timestamp").alias("first_view"))
+    got = models.prior_sessions(s)
+    want = s.select("user_id", "session_id", (F.row_number().over(
+        Window.partitionBy("user_id").orderBy("first_view", "session_id")) - 1).cast("long").alias("prior_sessions"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
