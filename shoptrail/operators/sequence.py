@@ -56,7 +56,7 @@ def page_transitions(views: DataFrame, bucket_seconds: int = BUCKET_SECONDS) ->
 
 
 def page_transitions_single_window(views: DataFrame) -> DataFrame:
-    """Reference form of :func:`page_transitions` with one window per session."""
+    """Plain form of :func:`page_transitions` with one window per session, for checks."""
     w = Window.partitionBy(*SESSION).orderBy("timestamp", "page")
     lagged = views.withColumn("from_page", F.lag("page").over(w))
     return lagged.where(F.col("from_page").isNotNull()).select(

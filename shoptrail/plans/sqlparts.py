@@ -1,4 +1,4 @@
-"""Shared fragments of the DuckDB reference SQL that tests compare reports with.
+"""Shared fragments of the DuckDB check SQL that tests compare reports with.
 
 The SQL states what each report returns in the most direct way (pairwise
 joins, windows over whole sessions).  It runs in DuckDB over views named after

@@ -1,4 +1,4 @@
-"""The four shop reports: hand-checked answers, DuckDB reference SQL, and laws."""
+"""The four shop reports: hand-checked answers, DuckDB check SQL, and laws."""
 
 from __future__ import annotations
 

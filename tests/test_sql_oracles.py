@@ -1,4 +1,4 @@
-"""Every report that has reference SQL returns what the SQL returns.
+"""Every report that has check SQL returns what the SQL returns.
 
 Reports are found by convention: a module-level ``run_<name>`` function and a
 ``<NAME>_SQL`` constant in the same module.
@@ -32,7 +32,7 @@ def _pairs():
 
 @pytest.mark.parametrize("mod,name", _pairs())
 @pytest.mark.parametrize("where", ["sf_mid", "odd_dir"])
-def test_matches_reference_sql(spark, request, mod, name, where):
+def test_matches_check_sql(spark, request, mod, name, where):
     tables = request.getfixturevalue(where)
     result = getattr(mod, f"run_{name}")(spark, tables)
     assert_matches_sql(result, getattr(mod, f"{name.upper()}_SQL"), tables, tol=1e-9)
