@@ -19,30 +19,33 @@ from pyspark.sql import functions as F
 DEFAULT_CAPACITY = 1000
 
 
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
 def misra_gries_summaries(df: DataFrame, item: str, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """Per task, a Misra-Gries summary of ``item`` plus the task's row count.
 
     Returns ``item, count`` rows; the row with a null item carries the number
-    of rows the task read.  Null items are not counted as items.
+    of rows the task read.  Null items are not counted as items.  The task
+    function is a closure over plain values, so workers need nothing but
+    pandas to run it.
     """
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+
+        def prune(counts):
+            # Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count.
+            if len(counts) <= capacity:
+                return counts
+            cut = counts.nlargest(capacity + 1).iloc[-1]
+            counts = counts - cut
+            return counts[counts > 0]
+
         counters = pd.Series(dtype="int64")
         rows = 0
         for batch in batches:
             col = batch[item]
             rows += len(col)
             vc = col.dropna().value_counts()
-            counters = _prune(counters.add(vc, fill_value=0).astype("int64"), capacity)
+            counters = prune(counters.add(vc, fill_value=0).astype("int64"))
         out = pd.DataFrame({item: counters.index.astype(object), "count": counters.values.astype("int64")})
         total = pd.DataFrame({item: [None], "count": [rows]})
         yield pd.concat([out, total], ignore_index=True)

@@ -193,9 +193,15 @@ def normal_page_name(name: str | None) -> str | None:
     return unicodedata.normalize("NFKC", name).strip().lower()
 
 
-@pandas_udf(T.StringType())
-def _normal_page_names(names: pd.Series) -> pd.Series:
-    return names.map(normal_page_name)
+def _normal_form_udf():
+    """A vectorised UDF computing :func:`normal_page_name`; self-contained for the workers."""
+
+    def normal_forms(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return names.map(lambda s: None if s is None else ud.normalize("NFKC", s).strip().lower())
+
+    return pandas_udf(normal_forms, T.StringType())
 
 
 def page_name_variants(views: DataFrame) -> DataFrame:
@@ -205,7 +211,7 @@ def page_name_variants(views: DataFrame) -> DataFrame:
     it runs on the distinct page values after the count, not on every row.
     """
     per_value = views.where(F.col("page").isNotNull()).groupBy("page").agg(_n().alias("views"))
-    named = per_value.withColumn("normal_form", _normal_page_names("page"))
+    named = per_value.withColumn("normal_form", _normal_form_udf()("page"))
     shared = named.groupBy("normal_form").agg(_n().alias("values")).where(F.col("values") >= 2)
     return named.join(shared.select("normal_form"), "normal_form", "left_semi").select("page", "normal_form", "views")
 
