@@ -31,28 +31,44 @@ def _bucket(ts: str, seconds: int) -> Column:
     return F.floor(F.col(ts).cast("long") / seconds)
 
 
-def page_transitions(views: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """All consecutive (from_page, to_page) steps of each session, with multiplicity.
+def consecutive_views(views: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Every pair of consecutive views of a session: ``from_ts, from_page, to_ts, to_page``.
 
     Views are ordered by (timestamp, page); rows equal in both are
-    interchangeable, so repeats give self-transitions.  Returns
-    ``from_page, to_page, n`` where ``n`` rows with equal pages may be summed.
-    ``views`` must already hold only counted rows.
+    interchangeable, so repeats give steps between equal pages.  ``views``
+    must already hold only counted rows.  Returns the session columns and the
+    four step columns, one row per step.
     """
     keys = [*SESSION, "b"]
     v = views.select(*SESSION, "timestamp", "page").withColumn("b", _bucket("timestamp", bucket_seconds))
 
-    in_bucket = v.withColumn("from_page", F.lag("page").over(Window.partitionBy(*keys).orderBy("timestamp", "page")))
-    inner = in_bucket.where(F.col("from_page").isNotNull()).select("from_page", F.col("page").alias("to_page"))
+    w = Window.partitionBy(*keys).orderBy("timestamp", "page")
+    in_bucket = v.select(
+        *SESSION, F.lag("timestamp").over(w).alias("from_ts"), F.lag("page").over(w).alias("from_page"),
+        F.col("timestamp").alias("to_ts"), F.col("page").alias("to_page"),
+    )
+    inner = in_bucket.where(F.col("from_ts").isNotNull())
 
     ends = v.groupBy(*keys).agg(
         F.min(F.struct("timestamp", "page")).alias("first"), F.max(F.struct("timestamp", "page")).alias("last")
     )
     across = ends.withColumn("prev_last", F.lag("last").over(Window.partitionBy(*SESSION).orderBy("b")))
     cross = across.where(F.col("prev_last").isNotNull()).select(
-        F.col("prev_last.page").alias("from_page"), F.col("first.page").alias("to_page")
+        *SESSION,
+        F.col("prev_last.timestamp").alias("from_ts"), F.col("prev_last.page").alias("from_page"),
+        F.col("first.timestamp").alias("to_ts"), F.col("first.page").alias("to_page"),
     )
-    return inner.unionByName(cross).withColumn("n", F.lit(1).cast("long"))
+    return inner.unionByName(cross)
+
+
+def page_transitions(views: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """All consecutive (from_page, to_page) steps of each session, with multiplicity.
+
+    Returns ``from_page, to_page, n`` where ``n`` rows with equal pages may be
+    summed.  ``views`` must already hold only counted rows.
+    """
+    steps = consecutive_views(views, bucket_seconds)
+    return steps.select("from_page", "to_page", F.lit(1).cast("long").alias("n"))
 
 
 def page_transitions_single_window(views: DataFrame) -> DataFrame:
