@@ -59,6 +59,14 @@ def _hour_start(seconds: str) -> F.Column:
     return F.timestamp_seconds(F.floor(F.col(seconds).cast("long") / 3600) * 3600)
 
 
+_PARTIALS = "window_start timestamp, page string, n long, window_day date"
+
+
+def _window_day() -> F.Column:
+    """UTC day of the window, a partition column of the partial counts."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86400).cast("int")).alias("window_day")
+
+
 def hourly_partials(views: DataFrame, lateness: _dt.timedelta = ALLOWED_LATENESS) -> DataFrame:
     """Counted views of a frame split into accepted counts per (hour, page) and dropped rows."""
     v = counted_views(views).select(_hour_start("timestamp").alias("window_start"), "page", "created_on")
@@ -77,7 +85,9 @@ def start_hourly_page_hits(
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parts = hourly_partials(batch, lateness).cache()
-        write_batch(parts.where("accepted").select("window_start", "page", "n"), partials_path, batch_id)
+        write_batch(
+            parts.where("accepted").select("window_start", "page", "n", _window_day()), partials_path, batch_id, ("window_day",)
+        )
         stats = batch.agg(F.max("created_on").alias("max_created_on")).withColumn(
             "dropped", F.lit(parts.where(~F.col("accepted")).agg(F.sum("n")).first()[0] or 0).cast("long")
         )
@@ -90,9 +100,13 @@ def start_hourly_page_hits(
             return
         deadline = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.lit(lateness)
         closing = deadline < F.lit(now)
+        totals = read_batches(spark, partials_path, _PARTIALS)
         if before is not None:
             closing = closing & (deadline >= F.lit(before))
-        totals = read_batches(spark, partials_path, "window_start timestamp, page string, n long")
+            # Only windows whose deadline fell in [before, now) close now: read just their days.
+            # (one extra day of margin: collected timestamps are in the Python process's zone)
+            first_day = (before - lateness - _dt.timedelta(hours=1)).date() - _dt.timedelta(days=1)
+            totals = totals.where(F.col("window_day") >= F.lit(first_day))
         final = totals.where(closing).groupBy("window_start", "page").agg(F.sum("n").cast("long").alias("page_count"))
         write_batch(final, final_path, batch_id)
 
@@ -101,7 +115,7 @@ def start_hourly_page_hits(
 
 def hourly_page_hits_result(spark: SparkSession, root: str) -> DataFrame:
     """All accepted views per (hour, page) so far, final or not."""
-    totals = read_batches(spark, f"{root}/partials", "window_start timestamp, page string, n long")
+    totals = read_batches(spark, f"{root}/partials", _PARTIALS)
     return totals.groupBy("window_start", "page").agg(F.sum("n").cast("long").alias("page_count"))
 
 
