@@ -104,6 +104,7 @@ def purchase_propensity_model(
         ]
     )
     model = pipeline.fit(feats.where(F.col("split") == "train"))
+    feats.unpersist()
     scored = model.transform(feats)
     return scored.select(
         *SESSION,
@@ -155,7 +156,9 @@ def user_behavior_segments(views: DataFrame, transactions: DataFrame, k: int = 4
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=40),
         ]
     )
-    clustered = pipeline.fit(feats).transform(feats)
+    fitted = pipeline.fit(feats)
+    feats.unpersist()
+    clustered = fitted.transform(feats)
     # Number segments by their mean purchases per session (segment 0 buys least).
     order = clustered.groupBy("cluster").agg(F.avg("purchases_per_session").alias("m"))
     order = order.withColumn("segment", (F.rank().over(Window.orderBy("m", "cluster")) - 1).cast("int"))
