@@ -74,3 +74,18 @@ def test_popularity_law(spark, sf_mid):
     assert total == counted_views(stores.page_views(spark, sf_mid)).count()
     bad = pop.join(users, "page").where("user_per_page_count > page_count").count()
     assert bad == 0
+
+
+def test_salted_join_equals_plain_join(spark, sf_mid):
+    from shoptrail.functions import counted_transactions, counted_views
+    from shoptrail.operators import relational as R
+    from shoptrail.sources import stores
+    v = counted_views(stores.page_views(spark, sf_mid)).select("user_id", "session_id", "timestamp", "page")
+    t = counted_transactions(stores.shop_transactions(spark, sf_mid)).select(
+        "user_id", "session_id", F.col("timestamp").alias("t2"), "transaction")
+    hot = R.hot_sessions(v, max_share=0.0005)
+    assert hot.count() > 0          # the threshold is low enough that some sessions are split
+    salted = R.salted_session_join(v, t, max_share=0.0005, salts=8)
+    plain = R.session_join(v, t)
+    cols = ["user_id", "session_id", "timestamp", "page", "t2", "transaction"]
+    assert_same_frames(salted.select(*cols), plain.select(*cols))
