@@ -15,9 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.session import checkpoint_root
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+#: Edges per partition of the iteration; a small graph iterates in one partition.
+EDGES_PER_PARTITION = 50_000
+
+
+def _partitions(df: DataFrame, edges: int) -> int:
+    """Partitions for the iteration: enough for the graph, at most the shuffle setting."""
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-edges // EDGES_PER_PARTITION)))
 
 
 def pagerank(
@@ -37,14 +45,15 @@ def pagerank(
     ``node, score`` with scores summing to 1.
     """
     spark = nodes.sparkSession
-    parts = _partitions(nodes)
+    checkpoint_root(spark)
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     probs = (
         edges.join(out, "src")
         .select(F.col("src").alias("node"), "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-        .repartition(parts, "node")
         .checkpoint(eager=True)
     )
+    parts = _partitions(nodes, probs.count())
+    probs = probs.repartition(parts, "node").checkpoint(eager=True)
     flagged = (
         nodes.select("node")
         .distinct()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.rounding import round_ratio_half_up
 from shoptrail.functions.validity import SESSION, counted_transactions, counted_views
+from shoptrail.session import checkpoint_root
 
 #: Number of user buckets of the state and report tables.
 USER_BUCKETS = 64
@@ -76,6 +77,7 @@ def _write_buckets(df: DataFrame, path: str) -> None:
 
 def build_state(views: DataFrame, transactions: DataFrame, root: str) -> None:
     """Compute endpoint state and report from full history and store both by user bucket."""
+    checkpoint_root(views.sparkSession)
     state = session_endpoints(views, transactions).checkpoint()
     _write_buckets(state, f"{root}/{STATE}")
     _write_buckets(report_from_endpoints(state), f"{root}/{REPORT}")
@@ -83,6 +85,7 @@ def build_state(views: DataFrame, transactions: DataFrame, root: str) -> None:
 
 def apply_new_rows(spark: SparkSession, root: str, new_views: DataFrame, new_transactions: DataFrame) -> None:
     """Merge new rows into the stored state and replace the affected user buckets of the report."""
+    checkpoint_root(spark)
     delta = session_endpoints(new_views, new_transactions)
     buckets = delta.select("bucket").distinct()
     old = spark.read.parquet(f"{root}/{STATE}").join(buckets, "bucket", "left_semi")
