@@ -89,3 +89,23 @@ def test_salted_join_equals_plain_join(spark, sf_mid):
     plain = R.session_join(v, t)
     cols = ["user_id", "session_id", "timestamp", "page", "t2", "transaction"]
     assert_same_frames(salted.select(*cols), plain.select(*cols))
+
+
+def test_hand_fixture_companion_reports(spark):
+    from shoptrail.plans import purchases
+    v, t = frames(spark)
+    assert as_dict(purchases.transactions_per_nearest_page(v, t), "page", "trans_per_page") == {
+        "Home": 3, "Cart": 2, "Item": 1}
+    assert as_dict(purchases.time_to_purchase_per_transaction(v, t), "user_id", "purchase_time_per_user") == {
+        "U1": 25.0, "U2": 40.0, "U5": -50.0}
+
+
+def test_hand_fixture_loaded_twice(spark):
+    from shoptrail.plans import purchases
+    v, t = frames(spark, copies=2)
+    assert as_dict(reports.users_per_page(v), "page", "user_per_page_count") == {
+        "Home": 4, "Item": 3, "Cart": 3, "Help": 1}
+    assert as_dict(purchases.transactions_per_nearest_page(v, t), "page", "trans_per_page") == {
+        "Home": 6, "Cart": 4, "Item": 2}
+    assert as_dict(purchases.time_to_purchase_per_transaction(v, t), "user_id", "purchase_time_per_user") == {
+        "U1": 25.0, "U2": 40.0, "U5": -50.0}
