@@ -96,6 +96,8 @@ def nearest_view(
     hold only counted rows.
     """
     keys = [*SESSION, "b"]
+    # Only sessions with a transaction matter; drop the other views before sorting.
+    views = views.join(transactions.select(*SESSION).distinct(), list(SESSION), "left_semi")
     vs = views.select(
         *SESSION,
         "timestamp",
