@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.stamps import stamp_column
 from shoptrail.functions.validity import SESSION
 from shoptrail.sources import landing
-from shoptrail.streaming.batches import BATCH_ID, read_batches, write_batch
+from shoptrail.streaming.batches import read_batches, write_batch
 
 VIEW_STORE = "page_views"
 TRANSACTION_STORE = "shop_transactions"
@@ -124,4 +124,4 @@ def streamed_transactions(spark: SparkSession, store_root: str) -> DataFrame:
     )
 
 
-__all__ = ["BATCH_ID", "load_micro_batch", "read_streamed_stores", "start_incremental_file_load"]
+__all__ = ["load_micro_batch", "read_streamed_stores", "start_incremental_file_load"]
