@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.rounding import round_ratio_half_up
 from shoptrail.functions.validity import SESSION, counted_transactions, counted_views
+from shoptrail.operators.quantiles import median_by
 from shoptrail.operators.sequence import nearest_view
 from shoptrail.plans.sqlparts import COUNTED_CTES_SQL, round_ratio_sql
 from shoptrail.sources import stores
@@ -94,14 +95,12 @@ def _purchase_times(views: DataFrame, transactions: DataFrame) -> DataFrame:
 def median_time_to_purchase_per_user(views: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per user, the exact median of purchase times (even counts: mean of the two middle values).
 
-    ``percentile`` with a frequency column aggregates distinct values with
-    their counts, so repeated purchases in one second cost one entry.
+    Found with :func:`~shoptrail.operators.quantiles.median_by`, which never
+    holds all of one user's distinct times in one task.
     """
     times = _purchase_times(views, transactions)
-    return times.groupBy("user_id").agg(
-        F.sum("n").cast("long").alias("purchases"),
-        F.percentile(F.col("seconds"), F.lit(0.5), F.col("n")).cast("double").alias("median_time"),
-    )
+    med = median_by(times, "user_id", "seconds", weight="n")
+    return med.select("user_id", F.col("n").alias("purchases"), F.col("median").cast("double").alias("median_time"))
 
 
 MEDIAN_TIME_TO_PURCHASE_PER_USER_SQL = f"""
