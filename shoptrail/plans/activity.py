@@ -250,6 +250,32 @@ from a group by event_date
 """
 
 
+def new_vs_returning_users_by_day(views: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per UTC day: active users, those active for the first time, and those seen on an earlier day."""
+    v = counted_views(views).select("user_id", event_date().alias("event_date"))
+    t = counted_transactions(transactions).select("user_id", event_date().alias("event_date"))
+    days = v.unionByName(t).distinct()
+    first = days.groupBy("user_id").agg(F.min("event_date").alias("first_day"))
+    j = days.join(first, "user_id")
+    return j.groupBy("event_date").agg(
+        _n().alias("active_users"),
+        F.count(F.when(F.col("event_date") == F.col("first_day"), 1)).alias("new_users"),
+        F.count(F.when(F.col("event_date") > F.col("first_day"), 1)).alias("returning_users"),
+    )
+
+
+NEW_VS_RETURNING_USERS_BY_DAY_SQL = f"""
+with {COUNTED_CTES_SQL},
+d as (select distinct user_id, event_date from (
+        select user_id, {utc_date_sql('"timestamp"')} as event_date from v
+        union all select user_id, {utc_date_sql('"timestamp"')} from t)),
+f as (select user_id, min(event_date) first_day from d group by 1)
+select event_date, count(*)::bigint as active_users, count(*) filter (where event_date = first_day)::bigint as new_users,
+       count(*) filter (where event_date > first_day)::bigint as returning_users
+from d join f using (user_id) group by 1
+"""
+
+
 def traffic_by_hour_of_day(views: DataFrame, transactions: DataFrame) -> DataFrame:
     """Views, purchases and distinct users per UTC hour of day over all days."""
     v = counted_views(views).select("user_id", hour_of_day().alias("hour"), F.lit(1).alias("v"), F.lit(0).alias("t"))
@@ -354,6 +380,10 @@ def run_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_active_users(_views(spark, tables_dir), _trans(spark, tables_dir))
 
 
+def run_new_vs_returning_users_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return new_vs_returning_users_by_day(_views(spark, tables_dir), _trans(spark, tables_dir))
+
+
 def run_traffic_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic_by_hour_of_day(_views(spark, tables_dir), _trans(spark, tables_dir))
 
