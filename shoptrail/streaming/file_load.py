@@ -125,3 +125,44 @@ def streamed_transactions(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 __all__ = ["load_micro_batch", "read_streamed_stores", "start_incremental_file_load"]
+
+
+# --------------------------------------------------------------------------- CSV files in a landing folder
+def start_csv_folder_load(
+    spark: SparkSession,
+    landing_dir: str,
+    kind: str,
+    store_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+):
+    """Stream delivered CSV files of one ``kind`` from a landing folder into the raw store.
+
+    Spark's file source lists the folder and remembers every file it has
+    processed in the checkpoint, so each file is loaded once across stops and
+    restarts.  Rows are read with the fixed four-column schema (header skipped,
+    fields by position), checked against the stored-table contract, stamped
+    per micro-batch, and written as replaceable batch partitions: valid rows
+    to the raw store of the kind, rejected rows with their reason to the
+    quarantine.
+    """
+    from shoptrail.functions.validity import enforce_contract
+
+    reader = spark.readStream.schema(landing.file_schema(kind)).option("header", True).option("escape", '"')
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    rows = reader.csv(landing_dir).withColumn("source_file", F.col("_metadata.file_path"))
+    store = _paths(store_root)[VIEW_STORE if kind == landing.VIEWS else TRANSACTION_STORE]
+    quarantine = _paths(store_root)[QUARANTINE]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        stamp = _dt.datetime.now(_dt.timezone.utc)
+        shaped = batch.withColumnRenamed("user", "user_id").withColumn("created_on", stamp_column(stamp))
+        valid, rejected = enforce_contract(shaped, kind)
+        write_batch(valid, store, batch_id)
+        write_batch(rejected.withColumn("kind", F.lit(kind)), quarantine, batch_id)
+
+    writer = rows.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -141,3 +141,27 @@ def test_daily_run_twice_same_reports(spark, sf_small, scratch):
         loaded.where("kind = 'views'").select("user_id", "session_id", "timestamp", "page"))
     pop = second.where("report = 'page_hits'").select(F.col("key").alias("page"), F.col("value").cast("long").alias("page_count"), "rank")
     assert_same_frames(pop, reports.page_popularity(v))
+
+
+def test_csv_folder_stream_loads_each_file_once(spark, scratch):
+    landing_dir = os.path.join(scratch, "landing")
+    os.makedirs(landing_dir)
+    store, ck = os.path.join(scratch, "store"), os.path.join(scratch, "ck")
+    # made-up delivery files; the header names differ on purpose, fields bind by position
+    files = {
+        "a.csv": "user,session_id,timestamp,page\nU1,S1,100,Home\nU1,S1,abc,Item\n",
+        "b.csv": "a,b,c,d\nU2,S2,200,Cart\nU2,,210,Cart\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(landing_dir, name), "w") as fh:
+            fh.write(text)
+    file_load.start_csv_folder_load(spark, landing_dir, "views", store, ck).awaitTermination()
+    with open(os.path.join(landing_dir, "c.csv"), "w") as fh:
+        fh.write("user,session_id,timestamp,page\nU3,S3,300,Help\n")
+    file_load.start_csv_folder_load(spark, landing_dir, "views", store, ck).awaitTermination()
+    file_load.start_csv_folder_load(spark, landing_dir, "views", store, ck).awaitTermination()
+    got = spark.read.parquet(os.path.join(store, "page_views"))
+    assert sorted((r.user_id, r.timestamp, r.page) for r in got.collect()) == [
+        ("U1", 100, "Home"), ("U2", 200, "Cart"), ("U3", 300, "Help")]
+    rejected = spark.read.parquet(os.path.join(store, "quarantine"))
+    assert sorted(r.reason for r in rejected.collect()) == ["session_id", "timestamp"]
