@@ -24,9 +24,6 @@ from shoptrail.sources import stores
 LOG_SPAN_FROM = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
 LOG_SPAN_TO = _dt.datetime(2025, 4, 1, tzinfo=_dt.timezone.utc)
 
-STORE_COLUMNS = ["kind", "user_id", "session_id", "timestamp", "page", "transaction", "source_file", "line_no", "created_on"]
-
-
 def _n():
     return F.count(F.lit(1))
 
