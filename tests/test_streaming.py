@@ -165,3 +165,17 @@ def test_csv_folder_stream_loads_each_file_once(spark, scratch):
         ("U1", 100, "Home"), ("U2", 200, "Cart"), ("U3", 300, "Help")]
     rejected = spark.read.parquet(os.path.join(store, "quarantine"))
     assert sorted(r.reason for r in rejected.collect()) == ["session_id", "timestamp"]
+
+
+def test_incremental_merge_runner_equals_full_history(spark, sf_small):
+    got = scheduled.run_incremental_report_merge(spark, sf_small)
+    lines = stores.landing_lines(spark, sf_small)
+    earliest = lines.join(lines.groupBy("source_file").agg(F.min("delivered_at").alias("delivered_at")),
+                          ["source_file", "delivered_at"], "left_semi")
+    new = landing.valid_rows(landing.parse_landing_lines(earliest))
+    cols_v = ["user_id", "session_id", "timestamp", "page"]
+    cols_t = ["user_id", "session_id", "timestamp", "transaction"]
+    views = stores.page_views(spark, sf_small).select(*cols_v).unionByName(new.where("kind = 'views'").select(*cols_v))
+    trans = stores.shop_transactions(spark, sf_small).select(*cols_t).unionByName(
+        new.where("kind = 'transactions'").select(*cols_t))
+    assert_same_frames(got, reports.time_to_purchase(views, trans))
