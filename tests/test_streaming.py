@@ -179,3 +179,29 @@ def test_incremental_merge_runner_equals_full_history(spark, sf_small):
     trans = stores.shop_transactions(spark, sf_small).select(*cols_t).unionByName(
         new.where("kind = 'transactions'").select(*cols_t))
     assert_same_frames(got, reports.time_to_purchase(views, trans))
+
+
+def test_live_reports_resume_from_checkpoint(spark, sf_mid, scratch):
+    views = stores.page_views(spark, sf_mid)
+    staged = os.path.join(scratch, "staged")
+    parts = _feed(views, staged, "created_on", [dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1)])
+    landing_dir = os.path.join(scratch, "landing")
+    os.makedirs(landing_dir)
+    users_res, users_ck = os.path.join(scratch, "users"), os.path.join(scratch, "users_ck")
+    hourly_root, hourly_ck = os.path.join(scratch, "hourly"), os.path.join(scratch, "hourly_ck")
+
+    def run():
+        s = spark.readStream.schema(views.schema).option("recursiveFileLookup", "true").parquet(landing_dir)
+        live_reports.start_users_per_page(s, users_res, users_ck).awaitTermination()
+        s = spark.readStream.schema(views.schema).option("recursiveFileLookup", "true").parquet(landing_dir)
+        live_reports.start_hourly_page_hits(s, hourly_root, hourly_ck).awaitTermination()
+
+    for i, p in enumerate(parts):
+        _copy_into(spark, p, landing_dir, f"d{i}")
+        if i >= 1:
+            run()            # stop after two files, restart after the third
+    run()                    # a restart with nothing new changes nothing
+    assert_same_frames(spark.read.parquet(users_res), reports.users_per_page(views))
+    want = live_reports.hourly_partials(views).where("accepted").groupBy("window_start", "page").agg(
+        F.sum("n").cast("long").alias("page_count"))
+    assert_same_frames(live_reports.hourly_page_hits_result(spark, hourly_root), want)
