@@ -62,6 +62,18 @@ def dedupe_reloaded_files(views: DataFrame, transactions: DataFrame) -> DataFram
     )
 
 
+def rewrite_stores_without_reloads(views: DataFrame, transactions: DataFrame, store_root: str) -> None:
+    """Write both raw stores again, each file's latest load only, below ``store_root``.
+
+    The repaired stores go to new folders (``page_views`` and
+    ``shop_transactions`` under ``store_root``); readers switch to them once the
+    write has committed, so a failed rewrite never leaves a half-repaired store.
+    """
+    root = store_root.rstrip("/")
+    latest_load_only(views).write.mode("overwrite").parquet(f"{root}/page_views")
+    latest_load_only(transactions).write.mode("overwrite").parquet(f"{root}/shop_transactions")
+
+
 DEDUPE_RELOADED_FILES_SQL = """
 with s as (select 'views' as kind, user_id, session_id, "timestamp", page, null::varchar as "transaction",
                   source_file, line_no, created_on from page_views
@@ -226,7 +238,12 @@ def _vt(spark, d):
 
 
 def run_dedupe_reloaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedupe_reloaded_files(*_vt(spark, tables_dir))
+    """Rewrite both stores without reload copies into a fresh folder and return their rows."""
+    from shoptrail.session import work_folder
+
+    root = work_folder(spark, "repaired-stores")
+    rewrite_stores_without_reloads(*_vt(spark, tables_dir), root)
+    return dedupe_reloaded_files(spark.read.parquet(f"{root}/page_views"), spark.read.parquet(f"{root}/shop_transactions"))
 
 
 def run_repaired_page_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,3 +38,14 @@ def test_pagerank_fixed_point(spark, sf_mid):
     want = np.linalg.solve(a, np.full(n, 0.15 / n))
     assert abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[q] - want[idx[q]]) for q in nodes) < 1e-9
+
+
+def test_rewritten_stores_hold_each_line_once(spark, odd_dir, scratch):
+    from shoptrail.sources import stores
+    v, t = stores.page_views(spark, odd_dir), stores.shop_transactions(spark, odd_dir)
+    quality.rewrite_stores_without_reloads(v, t, scratch)
+    for name, original in (("page_views", v), ("shop_transactions", t)):
+        back = spark.read.parquet(f"{scratch}/{name}")
+        assert back.groupBy("source_file", "line_no").count().where("count > 1").count() == 0
+        assert back.select("source_file", "line_no").distinct().count() == \
+            original.select("source_file", "line_no").distinct().count()
