@@ -83,9 +83,9 @@ def test_salted_join_equals_plain_join(spark, sf_mid):
     v = counted_views(stores.page_views(spark, sf_mid)).select("user_id", "session_id", "timestamp", "page")
     t = counted_transactions(stores.shop_transactions(spark, sf_mid)).select(
         "user_id", "session_id", F.col("timestamp").alias("t2"), "transaction")
-    hot = R.hot_sessions(v, max_share=0.0005)
-    assert hot.count() > 0          # the threshold is low enough that some sessions are split
-    salted = R.salted_session_join(v, t, max_share=0.0005, salts=8)
+    hot = R.hot_sessions(v, tasks=2000)
+    assert hot.count() > 0 and hot.agg(F.max("salts")).first()[0] > 1   # some sessions are split
+    salted = R.salted_session_join(v, t, tasks=2000)
     plain = R.session_join(v, t)
     cols = ["user_id", "session_id", "timestamp", "page", "t2", "transaction"]
     assert_same_frames(salted.select(*cols), plain.select(*cols))
