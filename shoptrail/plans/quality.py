@@ -53,15 +53,18 @@ def latest_load_only(store: DataFrame) -> DataFrame:
     return store.join(latest, ["source_file", "created_on"], "left_semi")
 
 
-def dedupe_reloaded_files(views: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Both stores with retried-load copies removed: one copy of every file, its latest load."""
-    kept = latest_load_only(stacked_stores(views, transactions))
-    return kept.select(
+def _loaded_shape(stacked: DataFrame) -> DataFrame:
+    return stacked.select(
         "kind", *SESSION, "timestamp", "page", "transaction", "source_file",
         F.lit(None).cast("timestamp").alias("delivered_at"), "line_no", "created_on",
     )
 
 
+def dedupe_reloaded_files(views: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Both stores with retried-load copies removed: one copy of every file, its latest load."""
+    return _loaded_shape(latest_load_only(stacked_stores(views, transactions)))
+
+
 def rewrite_stores_without_reloads(views: DataFrame, transactions: DataFrame, store_root: str) -> None:
     """Write both raw stores again, each file's latest load only, below ``store_root``.
 
@@ -243,7 +246,9 @@ def run_dedupe_reloaded_files(spark: SparkSession, tables_dir: str) -> DataFrame
 
     root = work_folder(spark, "repaired-stores")
     rewrite_stores_without_reloads(*_vt(spark, tables_dir), root)
-    return dedupe_reloaded_files(spark.read.parquet(f"{root}/page_views"), spark.read.parquet(f"{root}/shop_transactions"))
+    return _loaded_shape(
+        stacked_stores(spark.read.parquet(f"{root}/page_views"), spark.read.parquet(f"{root}/shop_transactions"))
+    )
 
 
 def run_repaired_page_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
