@@ -49,3 +49,11 @@ def test_distinct_users_bounded_by_sessions(spark, sf_mid):
     users = activity.run_distinct_users_per_page(spark, sf_mid)
     sess = reports.run_users_per_page(spark, sf_mid)
     assert users.join(sess, "page").where("users > user_per_page_count").count() == 0
+
+
+def test_cooccurrence_chunking_is_exact(spark, sf_mid):
+    from tests.compare import assert_same_frames
+    v = stores.page_views(spark, sf_mid)
+    # tiny chunks force every session with more than two pages through the split path
+    assert_same_frames(navigation.page_cooccurrence_in_sessions(v, pages_per_chunk=2),
+                       navigation.page_cooccurrence_in_sessions(v))
