@@ -35,10 +35,10 @@ def prior_sessions(sessions: DataFrame) -> DataFrame:
     """Per session, how many sessions its user started before it (by first view, then id).
 
     A window over all sessions of a user would sort a heavy user's sessions in
-    one task.  Instead: sessions per (user, day), a running total over the
-    user's days (one row per active day), plus the rank within the day.
+    one task.  Instead: sessions per (user, hour), a running total over the
+    user's active hours (one row each), plus the rank within the hour.
     """
-    day = F.floor(F.col("first_view").cast("long") / 86400)
+    day = F.floor(F.col("first_view").cast("long") / 3600)
     s = sessions.select(*SESSION, "first_view", day.alias("day"))
     per_day = s.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n"))
     before = per_day.select(
