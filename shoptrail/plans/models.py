@@ -38,21 +38,21 @@ def prior_sessions(sessions: DataFrame) -> DataFrame:
     one task.  Instead: sessions per (user, hour), a running total over the
     user's active hours (one row each), plus the rank within the hour.
     """
-    day = F.floor(F.col("first_view").cast("long") / 3600)
-    s = sessions.select(*SESSION, "first_view", day.alias("day"))
-    per_day = s.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    hour = F.floor(F.col("first_view").cast("long") / 3600)
+    s = sessions.select(*SESSION, "first_view", hour.alias("hour"))
+    per_day = s.groupBy("user_id", "hour").agg(F.count(F.lit(1)).alias("n"))
     before = per_day.select(
         "user_id",
-        "day",
+        "hour",
         F.coalesce(
-            F.sum("n").over(Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("n").over(Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("before"),
     )
     within = s.withColumn(
-        "within", F.row_number().over(Window.partitionBy("user_id", "day").orderBy("first_view", "session_id")) - 1
+        "within", F.row_number().over(Window.partitionBy("user_id", "hour").orderBy("first_view", "session_id")) - 1
     )
-    return within.join(before, ["user_id", "day"]).select(
+    return within.join(before, ["user_id", "hour"]).select(
         *SESSION, (F.col("before") + F.col("within")).cast("long").alias("prior_sessions")
     )
 
