@@ -40,8 +40,8 @@ def prior_sessions(sessions: DataFrame) -> DataFrame:
     """
     hour = F.floor(F.col("first_view").cast("long") / 3600)
     s = sessions.select(*SESSION, "first_view", hour.alias("hour"))
-    per_day = s.groupBy("user_id", "hour").agg(F.count(F.lit(1)).alias("n"))
-    before = per_day.select(
+    per_hour = s.groupBy("user_id", "hour").agg(F.count(F.lit(1)).alias("n"))
+    before = per_hour.select(
         "user_id",
         "hour",
         F.coalesce(
