@@ -52,3 +52,18 @@ def test_enforce_contract(spark):
     _, t = frames(spark, extra_transactions=[("U", "S", 1, "AB"), ("U", "S", 1, None)])
     valid_t, rejected_t = enforce_contract(t, "transactions")
     assert valid_t.count() == 7 and [r.reason for r in rejected_t.collect()] == ["transaction", "transaction"]
+
+
+def test_round_ratio_matches_decimal_half_up(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(7)
+    pairs = [(rng.randint(-10**12, 10**12), rng.randint(1, 10**6)) for _ in range(3000)]
+    pairs += [(k * 5, 1000) for k in range(-200, 200)]          # exact halves at the third decimal
+    pairs += [(2 * k + 1, 200) for k in range(-100, 100)]
+    df = spark.createDataFrame(pairs, "s long, n long")
+    got = {(r.s, r.n): r.v for r in df.select("s", "n", round_ratio_half_up("s", "n").alias("v")).collect()}
+    for s, n in pairs:
+        want = float((Decimal(s) / Decimal(n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        assert got[(s, n)] == want, (s, n, got[(s, n)], want)
