@@ -33,6 +33,7 @@ def _reports() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the chosen job and return the exit code."""
     parser = argparse.ArgumentParser(prog="shoptrail", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
 

@@ -30,6 +30,7 @@ REPORT = "user_purchasing_time"
 
 
 def user_bucket(col: str = "user_id", buckets: int = USER_BUCKETS) -> F.Column:
+    """Hash bucket of a user, the partition column of the state and report tables."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
@@ -98,4 +99,5 @@ def apply_new_rows(spark: SparkSession, root: str, new_views: DataFrame, new_tra
 
 
 def read_report(spark: SparkSession, root: str) -> DataFrame:
+    """The stored time-to-purchase report (user_id, purchase_time_per_user)."""
     return spark.read.parquet(f"{root}/{REPORT}").select("user_id", "purchase_time_per_user")

@@ -14,10 +14,12 @@ LANDING_LINES = "landing_lines"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of a stored table: ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table with its Parquet schema."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
