@@ -109,3 +109,13 @@ def test_hand_fixture_loaded_twice(spark):
         "Home": 6, "Cart": 4, "Item": 2}
     assert as_dict(purchases.time_to_purchase_per_transaction(v, t), "user_id", "purchase_time_per_user") == {
         "U1": 25.0, "U2": 40.0, "U5": -50.0}
+
+
+def test_collapsed_path_equals_standalone_reports(spark, odd_dir):
+    from shoptrail.sources import stores
+    v, t = stores.page_views(spark, odd_dir), stores.shop_transactions(spark, odd_dir)
+    got = reports.reports_from_collapsed(reports.collapse_views(v), reports.collapse_transactions(t))
+    assert_same_frames(got["page_hits"], reports.page_popularity(v))
+    assert_same_frames(got["page_users"], reports.users_per_page(v))
+    assert_same_frames(got["page_trans"], reports.transactions_per_page(v, t))
+    assert_same_frames(got["user_purchasing_time"], reports.time_to_purchase(v, t))
