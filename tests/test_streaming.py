@@ -205,3 +205,15 @@ def test_live_reports_resume_from_checkpoint(spark, sf_mid, scratch):
     want = live_reports.hourly_partials(views).where("accepted").groupBy("window_start", "page").agg(
         F.sum("n").cast("long").alias("page_count"))
     assert_same_frames(live_reports.hourly_page_hits_result(spark, hourly_root), want)
+
+
+def test_incremental_load_quarantines_rejected_lines(spark, odd_dir, scratch):
+    lines = stores.landing_lines(spark, odd_dir)
+    file_load.load_micro_batch(lines, 0, scratch)
+    earliest = lines.join(lines.groupBy("source_file").agg(F.min("delivered_at").alias("delivered_at")),
+                          ["source_file", "delivered_at"], "left_semi")
+    want = landing.parse_landing_lines(earliest).where("reason is not null").select(
+        "source_file", "delivered_at", "line_no", "kind", "line", "reason")
+    got = spark.read.parquet(os.path.join(scratch, "quarantine")).select(*want.columns)
+    assert want.count() > 0
+    assert_same_frames(got, want)
