@@ -217,3 +217,16 @@ def test_incremental_load_quarantines_rejected_lines(spark, odd_dir, scratch):
     got = spark.read.parquet(os.path.join(scratch, "quarantine")).select(*want.columns)
     assert want.count() > 0
     assert_same_frames(got, want)
+
+
+def test_final_hourly_windows_never_change_afterwards(spark, sf_mid, scratch):
+    cuts = [dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1)]
+    folder, views = _split_store(spark, sf_mid, "page_views", scratch, cuts)
+    root = os.path.join(scratch, "hourly")
+    s = spark.readStream.schema(views.schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(folder)
+    live_reports.start_hourly_page_hits(s, root, os.path.join(scratch, "ck")).awaitTermination()
+    final = spark.read.parquet(os.path.join(root, "final")).select("window_start", "page", "page_count")
+    result = live_reports.hourly_page_hits_result(spark, root)
+    assert final.count() > 0
+    # a window published as final already had every view it will ever count
+    assert final.exceptAll(result).count() == 0
