@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def _token_lists(lists: list[np.ndarray]) -> pa.ListArray:
 
 
 def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    sizes = np.asarray(pa.compute.binary_length(batch[column]).fill_null(0), np.int64)
+    sizes = np.asarray(pc.binary_length(batch[column]).fill_null(0), np.int64)
     for first, last in text_runs(np.concatenate([[0], np.cumsum(sizes)])):
         yield batch.slice(first, last - first)
 
