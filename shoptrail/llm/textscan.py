@@ -16,7 +16,6 @@ import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = np.ones(1, np.uint64)
 _inverse_powers = np.ones(1, np.uint64)
 
@@ -83,6 +82,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+#: A scattered odd value for each byte.
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
+
+
 def text_runs(offsets: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive runs of texts of at most ``chunk_bytes`` together; a longer text is a run of its own."""
     first, n = 0, len(offsets) - 1
