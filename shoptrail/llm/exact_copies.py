@@ -32,14 +32,18 @@ def _bytes(text: Column) -> Column:
 
 
 def equal_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every row as ``row``, with its group: ``keep_id`` (largest id), ``group_size`` and ``kept``."""
+    """Every row as ``row`` (without its text) and ``text``, with ``keep_id`` (largest id of its group), ``group_size`` and ``kept``.
+
+    The table of shared beginnings grows with the corpus, so it is always merged
+    with the rows and never sent to every executor.
+    """
     spark = docs.sparkSession
     folder = work_folder(spark, "equal-texts")
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
-    text, row_id = F.col("row").getField(text_column), F.col("row").getField(id_column)
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != text_column]).alias("row"), docs[f"`{text_column}`"].alias("text"))
+    text, row_id = F.col("text"), F.col("row").getField(id_column)
     width, step, settled = FIRST_BYTES, 0, []
     while True:
-        digits = rows.select("row", F.octet_length(_bytes(text)).alias("size"), F.substring(_bytes(text), 1, width).alias("digits"))
+        digits = rows.select("row", "text", F.octet_length(_bytes(text)).alias("size"), F.substring(_bytes(text), 1, width).alias("digits"))
         shared = f"{folder}/shared-{step}"
         (
             digits.groupBy("size", "digits")
@@ -48,11 +52,12 @@ def equal_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
             .write.parquet(shared)
         )
         groups = spark.read.parquet(shared)
-        marked = digits.join(groups, ["size", "digits"], "left")
+        marked = digits.join(groups.hint("merge"), ["size", "digits"], "left")
         alone = F.col("group_size").isNull()
         settled.append(
             marked.where(alone | (F.col("size") <= width)).select(
                 "row",
+                "text",
                 F.when(alone, row_id).otherwise(F.col("keep_id")).alias("keep_id"),
                 F.coalesce("group_size", F.lit(1)).alias("group_size"),
             )
@@ -61,7 +66,7 @@ def equal_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
         if open_groups.isEmpty():
             break
         undecided = f"{folder}/undecided-{step}"
-        digits.where(F.col("size") > width).join(open_groups, ["size", "digits"]).select("row").write.parquet(undecided)
+        digits.where(F.col("size") > width).join(open_groups.hint("merge"), ["size", "digits"]).select("row", "text").write.parquet(undecided)
         rows = spark.read.parquet(undecided)
         width, step = width * GROWTH, step + 1
     found = reduce(DataFrame.unionAll, settled)
@@ -71,10 +76,9 @@ def equal_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each text, that with the largest id; among rows that tie on it, any one."""
     kept = equal_text_groups(docs, id_column, text_column).where("kept")
-    text = F.coalesce(F.col("row").getField(text_column), F.lit(""))
-    alone = kept.where("group_size = 1").select("row.*")
-    chosen = kept.where("group_size > 1").withColumn("text_key", text).dropDuplicates(["text_key"]).select("row.*")
-    return alone.unionAll(chosen)
+    chosen = kept.where("group_size > 1").withColumn("text_key", F.coalesce("text", F.lit(""))).dropDuplicates(["text_key"]).drop("text_key")
+    columns = [F.col("text").alias(c) if c == text_column else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return kept.where("group_size = 1").unionAll(chosen).select(columns)
 
 
 def run_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
