@@ -166,9 +166,10 @@ def near_copy_components(docs: DataFrame, words: int = 5, percent: int = 80, id_
         .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("leading").alias("leading"), F.first("blocks").alias("blocks")), "sets"
     )
 
-    entries = sets.select("id", "size", F.posexplode("leading").alias("place", "gram"))
+    listed = F.transform("leading", lambda gram, place: F.struct(gram.alias("gram"), F.get("leading", place - 1).alias("before")))
+    entries = sets.select("id", "size", F.posexplode(listed).alias("place", "entry")).select("id", "size", "place", "entry.gram", "entry.before")
     columns = entries.groupBy("gram").agg(F.count("*").alias("entries"), F.min(F.struct("place", "id", "size")).alias("head")).where("entries > 1")
-    entries = job.save(entries.join(columns, "gram").select("gram", "id", "size", "place", "head"), "entries")
+    entries = job.save(entries.join(columns, "gram").select("gram", "before", "id", "size", "place", "head"), "entries")
 
     def possible(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
         """Whether two documents can be similar whose first shared n-gram stands at these places."""
@@ -182,11 +183,12 @@ def near_copy_components(docs: DataFrame, words: int = 5, percent: int = 80, id_
     head = labels.select(F.col("id").alias("head_id"), F.col("component").alias("head_label"))
     labelled = job.save(
         entries.withColumn("head_id", F.col("head.id")).join(label, "id", "left").join(head, "head_id", "left")
-        .select("gram", "id", "size", "place", "head_id", F.coalesce("label", "id").alias("label"), F.coalesce("head_label", "head_id").alias("head_label")), "labelled"
+        .select("gram", "before", "id", "size", "place", "head_id", F.coalesce("label", "id").alias("label"), F.coalesce("head_label", "head_id").alias("head_label")), "labelled"
     )
-    apart = labelled.where("label <> head_label and id <> head_id").select("gram", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("place").alias("place_a"), F.col("label").alias("label_a"))
-    other = labelled.where("id <> head_id").select("gram", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"), F.col("label").alias("label_b"))
-    rest = apart.join(other, "gram").where("label_a <> label_b").where(possible(F.col("size_a"), F.col("place_a"), F.col("size_b"), F.col("place_b")))
+    apart = labelled.where("label <> head_label and id <> head_id").select("gram", F.col("before").alias("before_a"), F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("place").alias("place_a"), F.col("label").alias("label_a"))
+    other = labelled.where("id <> head_id").select("gram", F.col("before").alias("before_b"), F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"), F.col("label").alias("label_b"))
+    # two documents that also share the n-gram before this one meet in that one's column
+    rest = apart.join(other, "gram").where("label_a <> label_b and not coalesce(before_a = before_b, false)").where(possible(F.col("size_a"), F.col("place_a"), F.col("size_b"), F.col("place_b")))
     more = job.verified(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, "second")
     if not more.isEmpty():
         labels = connected_components(links.unionAll(more))
