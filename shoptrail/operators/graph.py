@@ -92,4 +92,6 @@ def pagerank(
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by more than {tol} after {max_iter} iterations")
     return scores.select("node", "score")

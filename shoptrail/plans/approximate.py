@@ -1,8 +1,8 @@
 """Approximate reports for dashboards over the full history.
 
-* distinct visitors per page and active users per day use HyperLogLog++
-  (``approx_count_distinct``) with a 1% relative standard deviation, so the
-  state per group is a few kilobytes whatever the number of users;
+* distinct visitors per page use HyperLogLog sketches that count small groups
+  exactly; active users per day use ``approx_count_distinct`` with a 1% relative
+  standard deviation.  The state per group stays at a few kilobytes;
 * heavy-hitter pages use mergeable Misra-Gries summaries built per task.
 Quantiles of time to purchase live with the other purchase reports.
 """
@@ -21,10 +21,10 @@ from shoptrail.sources import stores
 DISTINCT_RSD = 0.01
 
 
-def approx_distinct_users_per_page(views: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_users_per_page(views: DataFrame, log2_cells: int = 14) -> DataFrame:
     """Estimated distinct users with a counted view, per page."""
     return counted_views(views).groupBy("page").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log2_cells))).cast("double").alias("users_estimate")
     )
 
 

@@ -93,9 +93,9 @@ def purchase_propensity_model(
     Returns the session, its start, the ``split`` it belongs to (``train`` or
     ``holdout``), the observed label and the predicted probability.
     """
-    feats = session_features(views, transactions).cache()
-    cut = feats.approxQuantile("first_view", [train_share], 0.001)[0]
-    feats = feats.withColumn("split", F.when(F.col("first_view") <= cut, "train").otherwise("holdout"))
+    features = session_features(views, transactions).cache()
+    cut = features.approxQuantile("first_view", [train_share], 0.001)[0]
+    feats = features.withColumn("split", F.when(F.col("first_view") <= cut, "train").otherwise("holdout"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=SESSION_FEATURES, outputCol="raw"),
@@ -104,7 +104,7 @@ def purchase_propensity_model(
         ]
     )
     model = pipeline.fit(feats.where(F.col("split") == "train"))
-    feats.unpersist()
+    features.unpersist()
     scored = model.transform(feats)
     return scored.select(
         *SESSION,

@@ -47,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     register it with the context, as a local run or a test needs.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="shoptrail-")
     if not spark.sparkContext.getCheckpointDir():

@@ -38,6 +38,10 @@ def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LANDING_LINES)
 
 
+#: File streams load files of any modification time, also those much older than the newest.
+ANY_AGE = "36500d"
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table read as a stream of its files, with the stored schema.
 
@@ -49,7 +53,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
 
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if os.path.isdir(path) or "://" in path:

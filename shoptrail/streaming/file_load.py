@@ -1,8 +1,8 @@
 """Incremental loading of delivered files with Structured Streaming.
 
 Delivered lines arrive as a stream.  Each micro-batch loads the files it
-sees for the first time, at their earliest delivery in the batch; later
-deliveries of a path already loaded are ignored.  The set of loaded paths is
+sees for the first time, at their earliest delivery in the batch, and further lines
+of deliveries that an earlier micro-batch began; other deliveries are ignored.  The set of loaded paths is
 itself a table written by the job, and every output of a micro-batch is a
 replaceable batch partition (see :mod:`shoptrail.streaming.batches`), so the
 checkpoint plus those partitions make a stop and restart load every file once:
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.stamps import stamp_column
 from shoptrail.functions.validity import SESSION
-from shoptrail.sources import landing
-from shoptrail.streaming.batches import read_batches, write_batch
+from shoptrail.sources import landing, stores
+from shoptrail.sources.sinks import table_exists
+from shoptrail.streaming.batches import BATCH_ID, read_batches, write_batch
 
 VIEW_STORE = "page_views"
 TRANSACTION_STORE = "shop_transactions"
@@ -42,7 +43,12 @@ def load_micro_batch(batch: DataFrame, batch_id: int, store_root: str) -> None:
     seen = read_batches(spark, p[LOADED_FILES], "source_file string, delivered_at timestamp", before=batch_id)
     earliest = batch.groupBy("source_file").agg(F.min("delivered_at").alias("delivered_at"))
     fresh = earliest.join(seen.select("source_file"), "source_file", "left_anti")
-    lines = batch.join(fresh, ["source_file", "delivered_at"], "left_semi")
+    line = ["source_file", "delivered_at", "line_no"]
+    begun = batch.join(seen.select("source_file", "delivered_at"), line[:2], "left_semi")
+    for table in (VIEW_STORE, TRANSACTION_STORE, QUARANTINE):
+        done = read_batches(spark, p[table], "source_file string, delivered_at timestamp, line_no int", before=batch_id)
+        begun = begun.join(done.select(line), line, "left_anti")
+    lines = batch.join(fresh, line[:2], "left_semi").unionByName(begun)
     parsed = landing.parse_landing_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = landing.valid_rows(parsed).withColumn("created_on", stamp_column(stamp))
@@ -88,14 +94,12 @@ def start_incremental_file_load(lines: DataFrame, store_root: str, checkpoint: s
 
 def read_streamed_stores(spark: SparkSession, store_root: str) -> DataFrame:
     """Rows loaded by the streaming job, both kinds stacked, without the batch column."""
-    from shoptrail.sources.sinks import table_exists
-
     p = _paths(store_root)
     empty_v = "user_id string, session_id string, timestamp int, page string, source_file string, delivered_at timestamp, line_no int, created_on timestamp"
     empty_t = empty_v.replace("page string", "transaction string")
-    v = spark.read.parquet(p[VIEW_STORE]) if table_exists(spark, p[VIEW_STORE]) else spark.createDataFrame([], empty_v)
+    v = spark.read.schema(empty_v).parquet(p[VIEW_STORE]) if table_exists(spark, p[VIEW_STORE]) else spark.createDataFrame([], empty_v)
     t = (
-        spark.read.parquet(p[TRANSACTION_STORE])
+        spark.read.schema(empty_t).parquet(p[TRANSACTION_STORE])
         if table_exists(spark, p[TRANSACTION_STORE])
         else spark.createDataFrame([], empty_t)
     )
@@ -145,16 +149,21 @@ def start_csv_folder_load(
     fields by position), checked against the stored-table contract, stamped
     per micro-batch, and written as replaceable batch partitions: valid rows
     to the raw store of the kind, rejected rows with their reason to the
-    quarantine.
+    quarantine of the kind.  The store must not be one that batch jobs append to.
     """
     from shoptrail.functions.validity import enforce_contract
 
-    reader = spark.readStream.schema(landing.file_schema(kind)).option("header", True).option("escape", '"')
+    reader = (
+        spark.readStream.schema(landing.raw_file_schema(kind)).option("header", True).option("escape", '"')
+        .option("maxFileAge", stores.ANY_AGE)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.csv(landing_dir).withColumn("source_file", F.col("_metadata.file_path"))
+    rows = landing.parse_file_rows(reader.csv(landing_dir)).withColumn("source_file", F.col("_metadata.file_path"))
     store = _paths(store_root)[VIEW_STORE if kind == landing.VIEWS else TRANSACTION_STORE]
-    quarantine = _paths(store_root)[QUARANTINE]
+    quarantine = f"{_paths(store_root)[QUARANTINE]}_{kind}"
+    if table_exists(spark, store) and BATCH_ID not in spark.read.parquet(store).columns:
+        raise ValueError(f"{store} is written by batch jobs; streamed rows need a folder of their own")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         stamp = _dt.datetime.now(_dt.timezone.utc)

@@ -163,7 +163,7 @@ def test_csv_folder_stream_loads_each_file_once(spark, scratch):
     got = spark.read.parquet(os.path.join(store, "page_views"))
     assert sorted((r.user_id, r.timestamp, r.page) for r in got.collect()) == [
         ("U1", 100, "Home"), ("U2", 200, "Cart"), ("U3", 300, "Help")]
-    rejected = spark.read.parquet(os.path.join(store, "quarantine"))
+    rejected = spark.read.parquet(os.path.join(store, "quarantine_views"))
     assert sorted(r.reason for r in rejected.collect()) == ["session_id", "timestamp"]
 
 
