@@ -101,27 +101,35 @@ def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(first, last - first)
 
 
-def _encode_column(shared, column: str):
+def _decoded(bpe: tiktoken.Encoding, lists: list[np.ndarray]) -> pa.Array:
+    return pa.array((bpe.decode_bytes(ids.tolist()).decode("utf-8", "replace") for ids in lists), pa.string())
+
+
+def _encode_column(shared, column: str, decode: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(shared.value)
         for batch in batches:
             for part in _slices(batch, column):
-                ids = _token_lists([encode(bpe, text) for text in part[column].to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [*(part[c] for c in part.schema.names if c != column), ids], [*(c for c in part.schema.names if c != column), "ids"]
-                )
+                lists = [encode(bpe, text) for text in part[column].to_pylist()]
+                columns = {c: part[c] for c in part.schema.names if c != column} | {"ids": _token_lists(lists)}
+                if decode:
+                    columns["decoded"] = _decoded(bpe, lists)
+                yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
-def _join_pieces(shared):
+def _join_pieces(shared, decode: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(shared.value)
         for batch in batches:
             for k in range(batch.num_rows):
                 pieces = batch["pieces"][k].values.field("ids")
                 ids = join_tree(bpe, [np.asarray(p.values, np.int32) for p in pieces])
-                yield pa.RecordBatch.from_arrays([batch["id"].slice(k, 1), _token_lists([ids])], ["id", "ids"])
+                columns = {"id": batch["id"].slice(k, 1), "ids": _token_lists([ids])}
+                if decode:
+                    columns["decoded"] = _decoded(bpe, [ids])
+                yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
@@ -132,19 +140,23 @@ def _decode(shared):
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                texts = [bpe.decode_bytes(ids.values.to_pylist()).decode("utf-8", "replace") for ids in part["ids"]]
-                yield pa.RecordBatch.from_arrays([part["id"], part["ids"], pa.array(texts, pa.string())], ["id", "ids", "decoded"])
+                texts = _decoded(bpe, [np.asarray(ids.values) for ids in part["ids"]])
+                yield pa.RecordBatch.from_arrays([part["id"], part["ids"], texts], ["id", "ids", "decoded"])
 
     return run
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id`` and ``ids``, the token ids of the whole text, for every row."""
+def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text", decode: bool = False) -> DataFrame:
+    """``id`` and ``ids``, the token ids of the whole text, for every row.
+
+    With ``decode``, the task that found the ids also adds ``decoded``, the text that they spell.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
     texts = docs.select(docs[f"`{id_column}`"].alias("id"), F.coalesce(docs[f"`{text_column}`"], F.lit("")).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     length = F.char_length("text")
-    short = texts.where(length <= PIECE_CHARS).mapInArrow(_encode_column(shared, "text"), f"id {id_type}, ids array<int>")
+    encoded = f"id {id_type}, ids array<int>" + ", decoded string" * decode
+    short = texts.where(length <= PIECE_CHARS).mapInArrow(_encode_column(shared, "text", decode), encoded)
     cut = F.transform(F.sequence(F.lit(0), ((length - 1) / PIECE_CHARS).cast("int")), lambda k: F.substring("text", k * PIECE_CHARS + 1, F.lit(PIECE_CHARS)))
     pieces = (
         texts.where(length > PIECE_CHARS)
@@ -157,7 +169,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
         .agg(F.array_sort(F.collect_set(F.struct("piece_no", "ids"))).alias("pieces"), F.count_if(F.col("piece_no") == 0).alias("copies"))
         .select("id", "pieces", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
         .select("id", "pieces")
-        .mapInArrow(_join_pieces(shared), f"id {id_type}, ids array<int>")
+        .mapInArrow(_join_pieces(shared, decode), encoded)
     )
     return short.unionAll(long)
 
@@ -175,8 +187,7 @@ def byte_vocabulary_file() -> str:
 
 def encoding_report(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token count and digests of ids and decoded text of every document."""
-    both = decode_tokens(encode_texts(docs, tokenizer_file), tokenizer_file)
-    return both.select(
+    return encode_texts(docs, tokenizer_file, decode=True).select(
         F.col("id").alias("doc_id"),
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),

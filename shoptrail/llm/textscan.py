@@ -14,7 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+#: Texts scanned at a time: small enough that the arrays over its bytes stay in the processor's cache.
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
 _inverse_powers = np.ones(1, np.uint64)

@@ -82,9 +82,9 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slope = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
             z[at] += slope - (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / ALPHA * w
             n[at] += slope * slope
-    every = weights(np.arange(BUCKETS + 1))
-    kept = np.flatnonzero(every)
-    yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(every[kept])], ["feature", "weight"])
+    seen = np.flatnonzero(n)
+    learnt = weights(seen)
+    yield pa.RecordBatch.from_arrays([pa.array(seen[learnt != 0]), pa.array(learnt[learnt != 0])], ["feature", "weight"])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
