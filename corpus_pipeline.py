@@ -35,8 +35,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id``, its token ids and the text that they decode to."""
-    vocabulary = bpe.byte_vocabulary_file()
-    tokens = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary)
+    tokens = bpe.encode_texts(docs, bpe.byte_vocabulary_file(), decode=True)
     return tokens.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_tokens"), "ids", F.col("decoded").alias("text"))
 
 
