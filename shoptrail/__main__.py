@@ -5,6 +5,7 @@ path of this file)::
 
     python -m shoptrail report page_popularity --tables /data/shop --out /data/out/page_popularity
     python -m shoptrail ingest --tables /data/shop --store /data/raw
+    python -m shoptrail ingest --views /landing/views --transactions /landing/transactions --store /data/raw
     python -m shoptrail refresh --tables /data/shop --reports /data/reports
     python -m shoptrail daily --tables /data/shop --work /data/daily
 
@@ -22,10 +23,10 @@ from pyspark.sql import SparkSession
 
 
 def _reports() -> dict:
-    from shoptrail.plans import activity, approximate, navigation, purchases, quality, reports, visits
+    from shoptrail.plans import activity, approximate, journeys, navigation, purchases, quality, reports, visits
 
     out = {}
-    for module in (reports, activity, purchases, navigation, quality, approximate, visits):
+    for module in (reports, activity, purchases, navigation, quality, approximate, visits, journeys):
         for attr in dir(module):
             if attr.startswith("run_"):
                 out[attr[len("run_"):]] = getattr(module, attr)
@@ -44,7 +45,9 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--format", choices=["parquet", "csv"], default="parquet")
 
     ing = sub.add_parser("ingest", help="append every delivered file of the landing table to the raw stores")
-    ing.add_argument("--tables", required=True)
+    ing.add_argument("--tables", help="folder with the landing table; or give --views and --transactions")
+    ing.add_argument("--views", help="CSV files of page views: a file, folder or pattern")
+    ing.add_argument("--transactions", help="CSV files of transactions")
     ing.add_argument("--store", required=True)
     ing.add_argument("--fail-on-reject", action="store_true")
 
@@ -76,9 +79,14 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.write.mode("overwrite").parquet(args.out)
     elif args.command == "ingest":
-        result = loads.ingest_landing_files(
-            stores.landing_lines(spark, args.tables), args.store, fail_on_reject=args.fail_on_reject
-        )
+        if args.views and args.transactions:
+            result = loads.ingest_csv_files(spark, args.views, args.transactions, args.store, fail_on_reject=args.fail_on_reject)
+        elif args.tables:
+            result = loads.ingest_landing_files(
+                stores.landing_lines(spark, args.tables), args.store, fail_on_reject=args.fail_on_reject
+            )
+        else:
+            parser.error("ingest needs --tables, or --views and --transactions")
         print(f"rejected lines: {result['rejected']}")
     elif args.command == "refresh":
         stamp = loads.refresh_reports(

@@ -1,74 +1,21 @@
-"""Bounded-memory summaries: frequent items (Misra-Gries).
-
-Each Spark task folds its rows into a summary of at most ``capacity`` counters;
-summaries are merged with a plain ``groupBy().sum()``.  Misra-Gries summaries
-are mergeable: the summed counters under-estimate every item's true count by
-at most ``N / (capacity + 1)`` over all ``N`` rows, however the rows are
-spread over tasks.
-"""
+"""Bounded-memory summaries: frequent items."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Number of counters kept per task by default; error bound N / 1001.
-DEFAULT_CAPACITY = 1000
-
-
-def misra_gries_summaries(df: DataFrame, item: str, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """Per task, a Misra-Gries summary of ``item`` plus the task's row count.
-
-    Returns ``item, count`` rows; the row with a null item carries the number
-    of rows the task read.  Null items are not counted as items.  The task
-    function is a closure over plain values, so workers need nothing but
-    pandas to run it.
-    """
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pandas as pd
-
-        def prune(counts):
-            # Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count.
-            if len(counts) <= capacity:
-                return counts
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts - cut
-            return counts[counts > 0]
-
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            col = batch[item]
-            rows += len(col)
-            vc = col.dropna().value_counts()
-            counters = prune(counters.add(vc, fill_value=0).astype("int64"))
-        out = pd.DataFrame({item: counters.index.astype(object), "count": counters.values.astype("int64")})
-        total = pd.DataFrame({item: [None], "count": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    schema = f"{item} string, count long"
-    return df.select(F.col(item).cast("string").alias(item)).mapInPandas(fold, schema)
+#: Items that a summary tracks by default; estimates are at most 3.5 / 4096 of all rows too high.
+TRACKED = 4096
 
 
-def frequent_items(
-    df: DataFrame, item: str, min_share: float, capacity: int = DEFAULT_CAPACITY
-) -> DataFrame:
-    """Items whose share of rows may reach ``min_share``, with estimated counts.
+def frequent_items(df: DataFrame, item: str, min_share: float, tracked: int = TRACKED) -> DataFrame:
+    """Items that make up at least ``min_share`` of all rows, as (``item``, ``estimate``), from one pass.
 
-    Every item with share >= ``min_share`` is returned; an item is returned
-    only if its estimate reaches ``(min_share - 1/(capacity+1)) * N``, so with
-    ``capacity >= 2 / min_share`` no item below half the threshold appears.
-    The estimate is at most ``N / (capacity + 1)`` below the true count.
-    The final window sees one row per candidate item, not per input row.
+    Spark's frequent-items sketch never estimates a count too low, and at most
+    ``3.5 / tracked`` of all rows too high.  So no item above the share is missed,
+    and none further below it than that appears.
     """
-    eps = 1.0 / (capacity + 1)
-    merged = misra_gries_summaries(df, item, capacity).groupBy(item).agg(F.sum("count").alias("estimate"))
-    n = F.sum(F.when(F.col(item).isNull(), F.col("estimate"))).over(Window.partitionBy())
-    with_n = merged.withColumn("n", n)
-    return with_n.where(
-        F.col(item).isNotNull() & (F.col("estimate") >= (min_share - eps) * F.col("n"))
-    ).select(item, F.col("estimate").cast("double").alias("estimate"), F.col("n"))
+    most = int(1 / min_share)
+    found = df.agg(F.expr(f"approx_top_k(`{item}`, {most}, {tracked})").alias("top"), F.count(item).alias("n"))
+    return found.select("n", F.inline("top")).where(F.col("count") >= min_share * F.col("n")).select("item", F.col("count").cast("double").alias("estimate"))

@@ -3,7 +3,7 @@
 * distinct visitors per page use HyperLogLog sketches that count small groups
   exactly; active users per day use ``approx_count_distinct`` with a 1% relative
   standard deviation.  The state per group stays at a few kilobytes;
-* heavy-hitter pages use mergeable Misra-Gries summaries built per task.
+* heavy-hitter pages use Spark's frequent-items sketch.
 Quantiles of time to purchase live with the other purchase reports.
 """
 
@@ -41,10 +41,10 @@ def approx_daily_active_users(views: DataFrame, transactions: DataFrame, rsd: fl
 HEAVY_HITTER_SHARE = 0.01
 
 
-def approx_top_pages(views: DataFrame, min_share: float = HEAVY_HITTER_SHARE, capacity: int = 1000) -> DataFrame:
+def approx_top_pages(views: DataFrame, min_share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Pages with at least ``min_share`` of all counted views, from one bounded-memory pass."""
-    hits = frequent_items(counted_views(views).select("page"), "page", min_share, capacity)
-    return hits.select("page", F.col("estimate").alias("page_count_estimate"))
+    hits = frequent_items(counted_views(views), "page", min_share)
+    return hits.select(F.col("item").alias("page"), F.col("estimate").alias("page_count_estimate"))
 
 
 def run_approx_distinct_users_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:

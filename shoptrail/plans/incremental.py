@@ -6,11 +6,11 @@ share it.  Endpoints merge associatively (keep the earlier first view, adding
 counts on a tie; the same for the later last purchase), so new rows update a
 session without reading its old rows.
 
-State and report are stored partitioned by a hash bucket of the user.  An
-update reads only the buckets of users with new rows (partition pruning),
-rebuilds their sessions' endpoints and their report rows, and replaces just
-those bucket partitions.  Users in other buckets are not rewritten; users who
-no longer qualify disappear from their bucket.
+Every load adds its own endpoints to the state, as one partition, and the new
+report rows of the users it touched to the report.  Repeating a load replaces
+its partitions, so nothing is counted twice.  A reader takes each user's row of
+the latest load; rows of other users are never rewritten.  :func:`build_state`
+starts again from full history and folds all loads into one.
 """
 
 from __future__ import annotations
@@ -20,20 +20,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.rounding import round_ratio_half_up
 from shoptrail.functions.validity import SESSION, counted_transactions, counted_views
-from shoptrail.session import checkpoint_root
-
-#: Number of user buckets of the state and report tables.
-USER_BUCKETS = 64
 
 STATE = "session_endpoints"
 REPORT = "user_purchasing_time"
 
 
-def user_bucket(col: str = "user_id", buckets: int = USER_BUCKETS) -> F.Column:
-    """Hash bucket of a user, the partition column of the state and report tables."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
 def _ends(rows: DataFrame, ts: str, n: str, last: bool, prefix: str) -> DataFrame:
     """Per session, the earliest (or latest) ``ts`` and the summed ``n`` at it."""
     pick, pick_by = (F.max, F.max_by) if last else (F.min, F.min_by)
@@ -58,7 +49,7 @@ def merge_endpoints(*states: DataFrame) -> DataFrame:
         rows = rows.unionByName(s)
     v = _ends(rows, "v_ts", "v_n", False, "v")
     t = _ends(rows, "t_ts", "t_n", True, "t")
-    return v.join(t, list(SESSION), "full_outer").withColumn("bucket", user_bucket())
+    return v.join(t, list(SESSION), "full_outer")
 
 
 def report_from_endpoints(state: DataFrame) -> DataFrame:
@@ -66,38 +57,34 @@ def report_from_endpoints(state: DataFrame) -> DataFrame:
     s = state.where(F.col("v_ts").isNotNull() & F.col("t_ts").isNotNull())
     weight = (F.col("v_n") * F.col("t_n")).cast("decimal(38,0)")
     gap = (F.col("t_ts").cast("long") - F.col("v_ts").cast("long")).cast("decimal(38,0)")
-    per_user = s.groupBy("user_id", "bucket").agg(F.sum(gap * weight).alias("total"), F.sum(weight).alias("pairs"))
-    return per_user.select(
-        "user_id", round_ratio_half_up("total", "pairs").alias("purchase_time_per_user"), "bucket"
-    )
+    per_user = s.groupBy("user_id").agg(F.sum(gap * weight).alias("total"), F.sum(weight).alias("pairs"))
+    return per_user.select("user_id", round_ratio_half_up("total", "pairs").alias("purchase_time_per_user"))
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+def _write_load(df: DataFrame, path: str, load: int) -> None:
+    df.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(path)
 
 
 def build_state(views: DataFrame, transactions: DataFrame, root: str) -> None:
-    """Compute endpoint state and report from full history and store both by user bucket."""
-    checkpoint_root(views.sparkSession)
-    state = session_endpoints(views, transactions).checkpoint()
-    _write_buckets(state, f"{root}/{STATE}")
-    _write_buckets(report_from_endpoints(state), f"{root}/{REPORT}")
-
-
-def apply_new_rows(spark: SparkSession, root: str, new_views: DataFrame, new_transactions: DataFrame) -> None:
-    """Merge new rows into the stored state and replace the affected user buckets of the report."""
-    checkpoint_root(spark)
-    delta = session_endpoints(new_views, new_transactions)
-    buckets = delta.select("bucket").distinct()
-    old = spark.read.parquet(f"{root}/{STATE}").join(buckets, "bucket", "left_semi")
-    cols = [*SESSION, "v_ts", "v_n", "t_ts", "t_n"]
-    # Materialise the new bucket contents before overwriting the folders they were read from.
-    state = merge_endpoints(old.select(*cols), delta.select(*cols)).checkpoint()
-    report = report_from_endpoints(state).checkpoint()
-    _write_buckets(state, f"{root}/{STATE}")
-    _write_buckets(report, f"{root}/{REPORT}")
+    """Compute endpoint state and report from full history, as load 0 of a new folder."""
+    spark = views.sparkSession
+    _write_load(session_endpoints(views, transactions), f"{root}/{STATE}", 0)
+    _write_load(report_from_endpoints(spark.read.parquet(f"{root}/{STATE}")), f"{root}/{REPORT}", 0)
+
+
+def apply_new_rows(spark: SparkSession, root: str, new_views: DataFrame, new_transactions: DataFrame, load: int) -> None:
+    """Merge the rows of load number ``load`` (1, 2, ...); a retry under the same number changes nothing."""
+    if load < 1:
+        raise ValueError("loads are numbered from 1")
+    _write_load(session_endpoints(new_views, new_transactions), f"{root}/{STATE}", load)
+    state = spark.read.parquet(f"{root}/{STATE}")
+    users = state.where(F.col("load") == load).select("user_id").distinct()
+    merged = merge_endpoints(state.join(users, "user_id", "left_semi").drop("load"))
+    # Users who no longer qualify get a row without a value.
+    _write_load(users.join(report_from_endpoints(merged), "user_id", "left"), f"{root}/{REPORT}", load)
 
 
 def read_report(spark: SparkSession, root: str) -> DataFrame:
     """The stored time-to-purchase report (user_id, purchase_time_per_user)."""
-    return spark.read.parquet(f"{root}/{REPORT}").select("user_id", "purchase_time_per_user")
+    latest = spark.read.parquet(f"{root}/{REPORT}").groupBy("user_id").agg(F.max_by("purchase_time_per_user", "load").alias("purchase_time_per_user"))
+    return latest.where("purchase_time_per_user is not null")

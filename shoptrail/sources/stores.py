@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 PAGE_VIEWS = "page_views"
 SHOP_TRANSACTIONS = "shop_transactions"
 LANDING_LINES = "landing_lines"
+PAGE_CATALOGUE = "page_catalogue"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -38,6 +39,11 @@ def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LANDING_LINES)
 
 
+def page_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kind of each page, one row per page in each delivered copy of the catalogue."""
+    return read_table(spark, tables_dir, PAGE_CATALOGUE)
+
+
 #: File streams load files of any modification time, also those much older than the newest.
 ANY_AGE = "36500d"
 

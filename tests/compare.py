@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("page_views", "shop_transactions", "landing_lines")
+TABLES = ("page_views", "shop_transactions", "landing_lines", "page_catalogue")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

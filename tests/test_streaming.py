@@ -123,7 +123,13 @@ def test_incremental_merge_equals_full_recompute(spark, sf_mid, scratch):
     old_t, new_t = trans.where(F.col("created_on") < cut), trans.where(F.col("created_on") >= cut)
     incremental.build_state(old_v, old_t, scratch)
     before = {r.user_id: r.purchase_time_per_user for r in incremental.read_report(spark, scratch).collect()}
-    incremental.apply_new_rows(spark, scratch, new_v, new_t)
+    day = dt.datetime(2025, 3, 15)
+    for load, late in ((1, False), (1, False), (2, True), (2, True)):  # each load is retried once
+        rows = [part.where((F.col("created_on") >= day) == F.lit(late)) for part in (new_v, new_t)]
+        incremental.apply_new_rows(spark, scratch, *rows, load=load)
+    written = spark.read.parquet(os.path.join(scratch, incremental.REPORT)).where("load > 0").select("user_id").distinct()
+    changed = new_v.select("user_id").union(new_t.select("user_id"))
+    assert written.join(changed, "user_id", "left_anti").isEmpty()
     assert_same_frames(incremental.read_report(spark, scratch), reports.time_to_purchase(views, trans))
     touched = {r.user_id for r in new_v.select("user_id").union(new_t.select("user_id")).distinct().collect()}
     after = {r.user_id: r.purchase_time_per_user for r in incremental.read_report(spark, scratch).collect()}
