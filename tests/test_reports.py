@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,11 +48,36 @@ def test_no_32_bit_overflow(spark):
     assert [p.timestamp_delta for p in pairs] == [2147483648]
 
 
+def kept_pairs(views, transactions, extreme):
+    """The pairs of each session whose gap is the session's ``extreme`` (min or max) one."""
+    pairs = [p.asDict() for p in reports.session_pairs_with_delta(views, transactions).collect()]
+    gaps = defaultdict(list)
+    for p in pairs:
+        gaps[p["user_id"], p["session_id"]].append(p["timestamp_delta"])
+    return [p for p in pairs if p["timestamp_delta"] == extreme(gaps[p["user_id"], p["session_id"]])]
+
+
 @pytest.mark.parametrize("copies", [1, 3])
-def test_reduced_equals_pairwise(spark, copies):
+def test_reports_equal_extreme_pairs(spark, copies):
     v, t = frames(spark, copies=copies)
-    assert_same_frames(reports.transactions_per_page(v, t), reports.transactions_per_page_pairwise(v, t))
-    assert_same_frames(reports.time_to_purchase(v, t), reports.time_to_purchase_pairwise(v, t))
+    nearest = Counter(p["page"] for p in kept_pairs(v, t, min))
+    assert as_dict(reports.transactions_per_page(v, t), "page", "trans_per_page") == dict(nearest)
+    longest = defaultdict(list)
+    for p in kept_pairs(v, t, max):
+        longest[p["user_id"]].append(p["timestamp_delta"])
+    means = as_dict(reports.time_to_purchase(v, t), "user_id", "purchase_time_per_user")
+    assert means == pytest.approx({user: sum(gaps) / len(gaps) for user, gaps in longest.items()}, abs=0.005)
+
+
+def test_long_purchase_session_is_split(spark):
+    """One view and very many purchases: the purchases are dealt to several tasks."""
+    from shoptrail.operators import relational as R
+    v = spark.createDataFrame([("U1", "S1", 5), ("U2", "S2", 5)], "user_id string, session_id string, seen int")
+    t = spark.range(2000).selectExpr("'U1' as user_id", "'S1' as session_id", "id as bought")
+    t = t.unionAll(spark.createDataFrame([("U2", "S2", 1)], "user_id string, session_id string, bought long"))
+    assert [tuple(r) for r in R.hot_sessions(v, t, tasks=8).collect()] == [("U1", "S1", 1, 8)]
+    assert_same_frames(R.salted_session_join(v, t, tasks=8), R.session_join(v, t))
+    assert R.salted_session_join(v.limit(0), t, tasks=8).count() == 0
 
 
 @pytest.mark.parametrize(
@@ -83,8 +110,8 @@ def test_salted_join_equals_plain_join(spark, sf_mid):
     v = counted_views(stores.page_views(spark, sf_mid)).select("user_id", "session_id", "timestamp", "page")
     t = counted_transactions(stores.shop_transactions(spark, sf_mid)).select(
         "user_id", "session_id", F.col("timestamp").alias("t2"), "transaction")
-    hot = R.hot_sessions(v, tasks=2000)
-    assert hot.count() > 0 and hot.agg(F.max("salts")).first()[0] > 1   # some sessions are split
+    hot = R.hot_sessions(v, t, tasks=2000)
+    assert hot.count() > 0 and hot.agg(F.max(F.col("left_salts") * F.col("right_salts"))).first()[0] > 1   # some sessions are split
     salted = R.salted_session_join(v, t, tasks=2000)
     plain = R.session_join(v, t)
     cols = ["user_id", "session_id", "timestamp", "page", "t2", "transaction"]
