@@ -43,7 +43,7 @@ _STEP = 0xD6E8FEB86659FD93
 
 
 def text_grams(column: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """First row, number of rows, then row, hash and byte length of each n-gram occurrence."""
+    """First row, number of rows, then row, hash and bytes of the words (without white space) of each n-gram occurrence."""
     for w in scan_words(column):
         total = len(w.text)
         count = np.bincount(w.text, minlength=w.n_texts)
@@ -55,7 +55,8 @@ def text_grams(column: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndar
         for k in range(words):
             grams += np.where(k < have, w.hash[np.minimum(start + k, total - 1)] * np.uint64(factor), np.uint64(0))
             factor = factor * _STEP % (1 << 64)
-        yield w.first_text, w.n_texts, w.text[start], mix(grams + have.astype(np.uint64)), w.end[start + have - 1] - w.start[start]
+        word_bytes = np.concatenate([[0], np.cumsum(w.end - w.start)])
+        yield w.first_text, w.n_texts, w.text[start], mix(grams + have.astype(np.uint64)), word_bytes[start + have] - word_bytes[start]
 
 
 def _count_cells(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
