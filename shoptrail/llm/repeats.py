@@ -5,9 +5,11 @@ anywhere else in the corpus.  Each such window belongs to the place of its least
 hashed ``ANCHOR_BYTES`` bytes, which is the same wherever the window occurs.
 Neighbouring windows of one anchor form a snippet.  Only snippets whose anchor
 occurs more than once go on; equal ones collapse, and all snippets of an anchor
-meet in one shard.  There their suffixes are sorted by induction
+meet in one part.  The snippets of an anchor with too many different surroundings are
+first cut into pieces that share more bytes than the anchor, up to whole windows, so
+every part has a size bound.  Parts are sorted in memory by induction
 (:mod:`shoptrail.llm.suffix_sort`), so equal windows become neighbours, and the
-ranges found go back to the documents.  No step holds more than one shard or one text.
+ranges found go back to the documents.
 
 Defined results for odd input: a null text counts as empty; matches never cross
 texts; rows that share an id all lose the ranges found in any of them; rows
@@ -32,6 +34,10 @@ from shoptrail.session import work_folder
 REPEAT_BYTES, ANCHOR_BYTES = 200, 40
 #: A shard is sorted in parts of about so many bytes, cut between anchors.
 SORT_BYTES = 12 << 20
+#: An anchor with more distinct snippets (of up to 360 bytes) is split by the bytes around it.
+PART_SNIPPETS = 1 << 13
+#: Neighbouring windows that stay together in each round of splitting; they share all but so many bytes, less one.
+PIECE_WINDOWS = (32, 6, 1)
 
 
 def _least_before(values: np.ndarray, width: int) -> np.ndarray:
@@ -45,8 +51,8 @@ def _least_before(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: n - width + 1], ahead[width - 1 : n])
 
 
-def snippets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """First row, bytes, their running hash, then text, first window, windows and anchor of each snippet."""
+def snippets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """First row, bytes, their running hash, then text, first window, windows, anchor, place in the text and bytes before the anchor of each snippet."""
     data, offsets = utf8_buffers(column)
     for first, last in text_runs(offsets):
         part, bounds = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
@@ -63,12 +69,12 @@ def snippets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np
         new[1:] &= (anchor[1:] != anchor[:-1]) | ~whole[:-1]
         start = np.flatnonzero(new)
         windows = np.add.reduceat(whole, start, dtype=np.int64) if len(start) else start
-        yield first, part, sums, text[start], start, windows, hashed[anchor[start]].view(np.int64), start - bounds[text[start]]
+        yield first, part, sums, text[start], start, windows, hashed[anchor[start]].view(np.int64), start - bounds[text[start]], anchor[start] - start
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, _, _, text, _, _, anchor, place in snippets(batch["text"]):
+        for first, _, _, text, _, _, anchor, place, _ in snippets(batch["text"]):
             yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(first + text)), pa.array(anchor), pa.array(place.astype(np.int32))], ["id", "anchor", "place"])
 
 
@@ -76,26 +82,90 @@ def _chosen(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The snippets whose place is listed in ``places``, with the hash of their bytes."""
     places = batch["places"]
     listed = np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy())) << 32 | places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    for first, part, sums, text, start, windows, anchor, place in snippets(batch["text"]):
+    for first, part, sums, text, start, windows, anchor, place, lead in snippets(batch["text"]):
         k = np.flatnonzero(np.isin((first + text) << 32 | place, listed))
         key = mix(range_hash(sums, start[k], start[k] + windows[k] + REPEAT_BYTES - 1) ^ windows[k].astype(np.uint64)).view(np.int64)
-        yield first + text[k], part, start[k], windows[k], anchor[k], place[k], key
+        yield first + text[k], part, start[k], windows[k], anchor[k], place[k], lead[k], key
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, part, start, windows, anchor, _, key in _chosen(batch):
+        for _, part, start, windows, anchor, _, lead, key in _chosen(batch):
             _, k, copies = np.unique(key, return_index=True, return_counts=True)
             texts = [part[a : a + n + REPEAT_BYTES - 1].tobytes() for a, n in zip(start[k], windows[k])]
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[k]), pa.array(key[k]), pa.array(texts, pa.binary()), pa.array(copies)], ["anchor", "key", "snippet", "copies"])
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[k]), pa.array(key[k]), pa.array(texts, pa.binary()), pa.array(copies), pa.array(lead[k].astype(np.int32))], ["anchor", "key", "snippet", "copies", "lead"])
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text, _, _, _, _, place, key in _chosen(batch):
+        for text, _, _, _, _, place, _, key in _chosen(batch):
             yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(text)), pa.array(key), pa.array(place.astype(np.int32))], ["id", "key", "place"])
 
 
+def _split(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces of snippets: windows whose distance to the anchor falls into the same ``width`` bytes, under the hash of all bytes these share.
+
+    Equal windows have the same distance to their anchor, so they meet under the same hash.
+    """
+    for batch in (b.slice(first, last - first) for b in batches for first, last in text_runs(utf8_buffers(b["snippet"])[1])):
+        data, offsets = utf8_buffers(batch["snippet"])
+        sums, lead, windows = running_hash(data), batch["lead"].to_numpy().astype(np.int64), np.diff(offsets) - REPEAT_BYTES + 1
+        least = (lead - windows + 1) // width
+        pieces = lead // width - least + 1
+        own = np.repeat(np.arange(len(lead)), pieces)
+        group = np.arange(len(own)) - (np.cumsum(pieces) - pieces)[own] + least[own]
+        nearest, farthest = lead[own] - group * width, lead[own] - (group + 1) * width + 1
+        first, end = np.maximum(farthest, 0), np.minimum(nearest + 1, windows[own])
+        base = offsets[own]
+        shared = mix(mix(range_hash(sums, base + nearest, base + farthest + REPEAT_BYTES)) ^ (group << 8 | width).astype(np.uint64))
+        start, stop = base + first, base + end + REPEAT_BYTES - 1
+        key = mix(mix(range_hash(sums, start, stop)) ^ ((end - first) << 8 | width).astype(np.uint64))
+        texts = [data[a:b].tobytes() for a, b in zip(start, stop)]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(shared.view(np.int64)), pa.array(key.view(np.int64)), pa.array(texts, pa.binary()), batch["copies"].take(pa.array(own)),
+                pa.array((lead[own] - first).astype(np.int32)), batch["key"].take(pa.array(own)), pa.array(first.astype(np.int32)),
+            ],
+            ["anchor", "key", "snippet", "copies", "lead", "whole", "shift"],
+        )
+
+
+def _distinct(cut: DataFrame) -> DataFrame:
+    return cut.groupBy("anchor", "key").agg(F.first("snippet").alias("snippet"), F.sum("copies").alias("copies"), F.first("lead").alias("lead"))
+
+
+def bounded_parts(cut: DataFrame, folder: str) -> tuple[DataFrame, list[DataFrame]]:
+    """Distinct snippets with at most ``PART_SNIPPETS`` for each anchor, and for each round of splitting the pieces (``key``) of each snippet (``whole``)."""
+    spark, links = cut.sparkSession, []
+    _distinct(cut).write.parquet(f"{folder}/snippets")
+    parts = spark.read.parquet(f"{folder}/snippets")
+    newest = parts
+    for width in PIECE_WINDOWS:
+        newest.groupBy("anchor").count().where(F.col("count") > PART_SNIPPETS).select("anchor").write.parquet(f"{folder}/large-{width}")
+        large = spark.read.parquet(f"{folder}/large-{width}")
+        if large.isEmpty():
+            break
+        newest.join(F.broadcast(large), "anchor", "left_semi").mapInArrow(
+            partial(_split, width), "anchor long, key long, snippet binary, copies long, lead int, whole long, shift int"
+        ).write.parquet(f"{folder}/pieces-{width}")
+        pieces = spark.read.parquet(f"{folder}/pieces-{width}")
+        links.append(pieces.select("whole", "key", "shift"))
+        _distinct(pieces).write.parquet(f"{folder}/snippets-{width}")
+        newest = spark.read.parquet(f"{folder}/snippets-{width}")
+        parts = parts.join(F.broadcast(large), "anchor", "left_anti").unionByName(newest)
+    return parts, links
+
+
+def _window_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hash of the window at each byte, run by run of snippets; windows that cross the end of a run have none."""
+    hashes = np.zeros(len(data), np.uint64)
+    for first, last in text_runs(starts):
+        sums = running_hash(data[starts[first] : starts[last]])
+        at = np.arange(max(0, len(sums) - REPEAT_BYTES))
+        hashes[starts[first] + at] = range_hash(sums, at, at + REPEAT_BYTES)
+    return hashes
+
+
 def repeated_windows(texts: list[bytes], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Snippet, first and end of each run of windows that occur more than once among snippets."""
     sizes = np.array([len(t) for t in texts])
@@ -109,7 +179,7 @@ def repeated_windows(texts: list[bytes], copies: np.ndarray) -> tuple[np.ndarray
     order = sort_suffixes(symbols, 258)
     order = order[order < len(own)]
     order = order[whole[order]]
-    window = range_hash(running_hash(data), order, order + REPEAT_BYTES)
+    window = _window_hashes(data, starts)[order]
     equal = window[1:] == window[:-1]
     repeated = np.zeros(len(own) + 2, bool)
     repeated[1 + order[1:][equal]] = repeated[1 + order[:-1][equal]] = True
@@ -169,10 +239,13 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = spark.read.parquet(f"{folder}/texts")
     open_texts = texts.where("places is not null")
 
-    cut = open_texts.mapInArrow(_cut, "anchor long, key long, snippet binary, copies long")
-    distinct = cut.groupBy("anchor", "key").agg(F.first("snippet").alias("snippet"), F.sum("copies").alias("copies"))
-    distinct.repartition("anchor").sortWithinPartitions("anchor", "key").mapInArrow(_sort_shard, "key long, first int, end int").write.parquet(f"{folder}/windows")
+    cut = open_texts.mapInArrow(_cut, "anchor long, key long, snippet binary, copies long, lead int")
+    parts, links = bounded_parts(cut, folder)
+    parts.repartition("anchor").sortWithinPartitions("anchor", "key").mapInArrow(_sort_shard, "key long, first int, end int").write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
+    for pieces in reversed(links):
+        found = pieces.join(windows, "key").select(F.col("whole").alias("key"), (F.col("first") + F.col("shift")).alias("first"), (F.col("end") + F.col("shift")).alias("end"))
+        windows = windows.unionAll(found)
 
     places = open_texts.mapInArrow(_places, f"id {kind}, key long, place int")
     span = F.struct((F.col("place") + F.col("first")).alias("first"), (F.col("place") + F.col("end") + REPEAT_BYTES - 1).alias("end"))
