@@ -33,9 +33,15 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
           "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 PARTS = {"article", "aside", "body", "div", "footer", "form", "header", "main", "menu", "nav", "section", "table", "ul", "ol", "dl"}
 ASIDE_PARTS = {"aside", "footer", "form", "menu", "nav"}
-ASIDE_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|nav\w*|newsletter|notice|promo\w*|related|respond|share|sidebar|social|sponsor\w*|subscribe|widget)\b""",
-    re.IGNORECASE,
+#: Parts that hold the text, whatever their names say about the page's layout.
+TEXT_PARTS = {"article", "body", "main"}
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_ASIDE = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|nav\w*|newsletter|notice|promo\w*|related|respond|share|sidebar|social|sponsor\w*|subscribe|widget)"
+)
+#: Whole names of marked-off parts, also with a place before or a kind of box after them ("site-footer", "cookie-banner"), but not "has-sidebar".
+ASIDE_NAME = re.compile(
+    rf"(?:(?:bottom|global|left|main|page|primary|right|secondary|site|top)[-_]+)*{_ASIDE}(?:[-_]+(?:{_ASIDE}|area|bar|box|buttons?|container|form|links?|list|posts?|section|\d+))*", re.IGNORECASE
 )
 #: Frequent function words of English, German, French and Spanish.
 FUNCTION_WORDS = set(
@@ -47,6 +53,11 @@ FUNCTION_WORDS = set(
 MOSTLY_LINKS, LONG_BLOCK, ENOUGH_FUNCTION_WORDS = 0.4, 80, 0.1
 
 
+def _named_aside(attributes: str) -> bool:
+    """Whether a class, id or role names a marked-off part."""
+    return any(ASIDE_NAME.fullmatch(name) for m in NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+
+
 @dataclass
 class Block:
     text: str
@@ -100,7 +111,7 @@ def page_blocks(page: str) -> list[Block]:
         if tag in PARTS and not ends:
             part_count += 1
             within_text = any(name in ("article", "main") for name, _, _ in open_parts)
-            aside = open_parts[-1][1] or tag in ASIDE_PARTS or (tag == "header" and not within_text) or bool(ASIDE_NAMES.search(m["attributes"]))
+            aside = open_parts[-1][1] or tag in ASIDE_PARTS or (tag == "header" and not within_text) or (tag not in TEXT_PARTS and _named_aside(m["attributes"]))
             open_parts.append((tag, aside, part_count))
         elif tag in PARTS:
             depth = next((k for k in range(len(open_parts) - 1, 0, -1) if open_parts[k][0] == tag), None)
