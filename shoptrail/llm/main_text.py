@@ -3,12 +3,14 @@
 Markup is cut into blocks.  A first pass decides the clear ones: menus, footers,
 adverts and other marked-off parts, and blocks that are mostly links, go; longer
 blocks with enough function words stay.  A second pass gives each undecided
-block the label of its nearest decided neighbour, first within the same part of
-the page, then beyond it unless the block stands in the page's article; between two
-equally near ones, and in an article without decided blocks, the text stays.
+block the label of its nearest neighbour that was decided by its text, first within
+the same part of the page, then beyond it unless the block stands in the page's
+article; between two equally near ones, and in an article without such blocks, the
+text stays.  Marked-off parts say nothing about their neighbours.
 
 Defined results for odd input: a null or empty page has no text; unclosed tags and
-comments end with the page; a page without any decided block keeps its blocks.
+comments end with the page; a page on which no block is clearly text (short
+paragraphs, or a language without listed function words) keeps all undecided blocks.
 """
 
 from __future__ import annotations
@@ -63,6 +65,7 @@ class Block:
     text: str
     part: int
     in_article: bool
+    aside: bool
     keep: bool | None
 
 
@@ -85,7 +88,7 @@ def page_blocks(page: str) -> list[Block]:
         if text:
             linked = " ".join(html.unescape("".join(linked_pieces)).split())
             in_article = any(name in ("article", "main") for name, _, _ in open_parts)
-            blocks.append(Block(text, open_parts[-1][2], in_article, _decide(text, len(linked), open_parts[-1][1])))
+            blocks.append(Block(text, open_parts[-1][2], in_article, open_parts[-1][1], _decide(text, len(linked), open_parts[-1][1])))
         pieces.clear()
         linked_pieces.clear()
 
@@ -123,7 +126,9 @@ def page_blocks(page: str) -> list[Block]:
 
 
 def _neighbours(blocks: list[Block]) -> list[bool]:
-    """Labels of all blocks, undecided ones from their nearest decided neighbour."""
+    """Labels of all blocks, undecided ones from their nearest neighbour decided by its text."""
+    if not any(b.keep for b in blocks):
+        return [b.keep is None for b in blocks]
     labels = []
     last: list[dict[int | None, tuple[int, bool]]] = []
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
@@ -133,7 +138,7 @@ def _neighbours(blocks: list[Block]) -> list[bool]:
             b = blocks[k]
             if b.keep is None:
                 found[k] = {scope: seen[scope] for scope in (b.part, None) if scope in seen}
-            else:
+            elif not b.aside:
                 seen[b.part] = seen[None] = (k, b.keep)
         last.append(found)
     for k, b in enumerate(blocks):
