@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -61,3 +61,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
+
+def written_table(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once below the checkpoint root and read back, for results that several steps share.
+
+    Unlike a cache it outlives lost executors, and no step repeats the work behind it.
+    """
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

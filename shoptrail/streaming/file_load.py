@@ -145,21 +145,15 @@ def start_csv_folder_load(
 
     Spark's file source lists the folder and remembers every file it has
     processed in the checkpoint, so each file is loaded once across stops and
-    restarts.  Rows are read with the fixed four-column schema (header skipped,
-    fields by position), checked against the stored-table contract, stamped
-    per micro-batch, and written as replaceable batch partitions: valid rows
-    to the raw store of the kind, rejected rows with their reason to the
+    restarts.  Lines are parsed and checked like those of the landing table,
+    stamped per micro-batch, and written as replaceable batch partitions: valid
+    rows to the raw store of the kind, rejected lines with their reason to the
     quarantine of the kind.  The store must not be one that batch jobs append to.
     """
-    from shoptrail.functions.validity import enforce_contract
-
-    reader = (
-        spark.readStream.schema(landing.raw_file_schema(kind)).option("header", True).option("escape", '"')
-        .option("maxFileAge", stores.ANY_AGE)
-    )
+    reader = spark.readStream.option("lineSep", "\n").option("maxFileAge", stores.ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = landing.parse_file_rows(reader.csv(landing_dir)).withColumn("source_file", F.col("_metadata.file_path"))
+    rows = reader.text(landing_dir).select("value", "_metadata")
     store = _paths(store_root)[VIEW_STORE if kind == landing.VIEWS else TRANSACTION_STORE]
     quarantine = f"{_paths(store_root)[QUARANTINE]}_{kind}"
     if table_exists(spark, store) and BATCH_ID not in spark.read.parquet(store).columns:
@@ -167,10 +161,11 @@ def start_csv_folder_load(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         stamp = _dt.datetime.now(_dt.timezone.utc)
-        shaped = batch.withColumnRenamed("user", "user_id").withColumn("created_on", stamp_column(stamp))
-        valid, rejected = enforce_contract(shaped, kind)
-        write_batch(valid, store, batch_id)
-        write_batch(rejected.withColumn("kind", F.lit(kind)), quarantine, batch_id)
+        parsed = landing.parse_landing_lines(landing.number_lines(batch, kind))
+        valid = landing.valid_rows(parsed).withColumn("created_on", stamp_column(stamp))
+        write_batch(valid.select(*SESSION, "timestamp", landing.MEASURE[kind], "source_file", "delivered_at", "line_no", "created_on"), store, batch_id)
+        rejected = parsed.where(F.col("reason").isNotNull())
+        write_batch(rejected.select("source_file", "delivered_at", "line_no", "kind", "line", "reason"), quarantine, batch_id)
 
     writer = rows.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
