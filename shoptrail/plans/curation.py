@@ -41,6 +41,13 @@ def _form(name: str) -> Column:
     return forms(F.col(name))
 
 
+#: Columns of the written store; ``status`` is its partition.
+CLEAN_STORE = (
+    "user_id string, session_id string, timestamp int, page string, in_catalogue boolean, logged_page string, "
+    "source_file string, line_no int, created_on timestamp, reason string, status string"
+)
+
+
 def catalogue_names(pages: DataFrame, catalogue: DataFrame) -> DataFrame:
     """``logged_page`` and its catalogue ``match`` for each distinct page value that has one.
 
@@ -73,7 +80,12 @@ def curate_page_views(views: DataFrame, catalogue: DataFrame, path: str, days: t
     checked.withColumn("status", status).write.partitionBy("status").parquet(path)
 
 
+def read_clean_views(spark: SparkSession, path: str) -> DataFrame:
+    """The clean store that :func:`curate_page_views` wrote."""
+    return spark.read.schema(CLEAN_STORE).parquet(path).where("status = 'clean'").drop("status", "reason")
+
+
 def run_curate_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_folder(spark, "clean-views")
     curate_page_views(stores.page_views(spark, tables_dir), stores.page_catalogue(spark, tables_dir), path)
-    return spark.read.parquet(path).where("status = 'clean'").drop("status", "reason")
+    return read_clean_views(spark, path)

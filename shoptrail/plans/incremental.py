@@ -23,6 +23,11 @@ from shoptrail.functions.validity import SESSION, counted_transactions, counted_
 
 STATE = "session_endpoints"
 REPORT = "user_purchasing_time"
+#: Columns of both tables; ``load`` is their partition.
+COLUMNS = {
+    STATE: "user_id string, session_id string, v_ts int, v_n long, t_ts int, t_n long, load int",
+    REPORT: "user_id string, purchase_time_per_user double, load int",
+}
 
 
 def _ends(rows: DataFrame, ts: str, n: str, last: bool, prefix: str) -> DataFrame:
@@ -65,11 +70,15 @@ def _write_load(df: DataFrame, path: str, load: int) -> None:
     df.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(path)
 
 
+def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return spark.read.schema(COLUMNS[table]).parquet(f"{root}/{table}")
+
+
 def build_state(views: DataFrame, transactions: DataFrame, root: str) -> None:
     """Compute endpoint state and report from full history, as load 0 of a new folder."""
     spark = views.sparkSession
     _write_load(session_endpoints(views, transactions), f"{root}/{STATE}", 0)
-    _write_load(report_from_endpoints(spark.read.parquet(f"{root}/{STATE}")), f"{root}/{REPORT}", 0)
+    _write_load(report_from_endpoints(_read(spark, root, STATE)), f"{root}/{REPORT}", 0)
 
 
 def apply_new_rows(spark: SparkSession, root: str, new_views: DataFrame, new_transactions: DataFrame, load: int) -> None:
@@ -77,7 +86,7 @@ def apply_new_rows(spark: SparkSession, root: str, new_views: DataFrame, new_tra
     if load < 1:
         raise ValueError("loads are numbered from 1")
     _write_load(session_endpoints(new_views, new_transactions), f"{root}/{STATE}", load)
-    state = spark.read.parquet(f"{root}/{STATE}")
+    state = _read(spark, root, STATE)
     users = state.where(F.col("load") == load).select("user_id").distinct()
     merged = merge_endpoints(state.join(users, "user_id", "left_semi").drop("load"))
     # Users who no longer qualify get a row without a value.
@@ -86,5 +95,5 @@ def apply_new_rows(spark: SparkSession, root: str, new_views: DataFrame, new_tra
 
 def read_report(spark: SparkSession, root: str) -> DataFrame:
     """The stored time-to-purchase report (user_id, purchase_time_per_user)."""
-    latest = spark.read.parquet(f"{root}/{REPORT}").groupBy("user_id").agg(F.max_by("purchase_time_per_user", "load").alias("purchase_time_per_user"))
+    latest = _read(spark, root, REPORT).groupBy("user_id").agg(F.max_by("purchase_time_per_user", "load").alias("purchase_time_per_user"))
     return latest.where("purchase_time_per_user is not null")

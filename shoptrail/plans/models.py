@@ -94,7 +94,10 @@ def purchase_propensity_model(
     ``holdout``), the observed label and the predicted probability.
     """
     features = session_features(views, transactions).cache()
-    cut = features.approxQuantile("first_view", [train_share], 0.001)[0]
+    cuts = features.approxQuantile("first_view", [train_share], 0.001)
+    if not cuts:
+        return features.select(*SESSION, "first_view", F.lit("train").alias("split"), F.col("purchased").cast("boolean"), F.lit(0.0).alias("purchase_probability"))
+    cut = cuts[0]
     feats = features.withColumn("split", F.when(F.col("first_view") <= cut, "train").otherwise("holdout"))
     pipeline = Pipeline(
         stages=[
@@ -149,6 +152,8 @@ def user_features(views: DataFrame, transactions: DataFrame) -> DataFrame:
 def user_behavior_segments(views: DataFrame, transactions: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Assign every user with a view to one of ``k`` behaviour segments (k-means, fixed seed)."""
     feats = user_features(views, transactions).cache()
+    if feats.isEmpty():
+        return feats.select("user_id", F.lit(0).alias("segment"), "sessions", "views_per_session", "purchases_per_session")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=USER_FEATURES, outputCol="raw"),

@@ -3,7 +3,8 @@
 Delivered lines arrive as a stream.  Each micro-batch loads the files it
 sees for the first time, at their earliest delivery in the batch, and further lines
 of deliveries that an earlier micro-batch began; other deliveries are ignored.  The set of loaded paths is
-itself a table written by the job, and every output of a micro-batch is a
+itself a table written by the job, and so is a bit for each line that was loaded, so a micro-batch never
+reads the stores that it adds to.  Every output of a micro-batch is a
 replaceable batch partition (see :mod:`shoptrail.streaming.batches`), so the
 checkpoint plus those partitions make a stop and restart load every file once:
 none twice, none skipped.  The streaming stores live in their own folder,
@@ -28,11 +29,28 @@ VIEW_STORE = "page_views"
 TRANSACTION_STORE = "shop_transactions"
 QUARANTINE = "quarantine"
 LOADED_FILES = "loaded_files"
+#: The loaded lines of each delivery: one bit a line, in chunks.
+LOADED_LINES = "loaded_lines"
 
 
 def _paths(root: str) -> dict[str, str]:
     r = root.rstrip("/")
-    return {k: f"{r}/{k}" for k in (VIEW_STORE, TRANSACTION_STORE, QUARANTINE, LOADED_FILES)}
+    return {k: f"{r}/{k}" for k in (VIEW_STORE, TRANSACTION_STORE, QUARANTINE, LOADED_FILES, LOADED_LINES)}
+
+
+def _loaded_lines(lines: DataFrame) -> DataFrame:
+    """The places of ``lines`` as bits."""
+    chunk = F.bitmap_bucket_number("line_no").alias("chunk")
+    return lines.groupBy("source_file", "delivered_at", chunk).agg(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("bits"))
+
+
+def _not_loaded(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``lines`` whose bit is not set in ``loaded``."""
+    chunks = loaded.groupBy("source_file", "delivered_at", "chunk").agg(F.bitmap_or_agg("bits").alias("bits"))
+    position = F.bitmap_bit_position("line_no")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = lines.withColumn("chunk", F.bitmap_bucket_number("line_no")).join(chunks, ["source_file", "delivered_at", "chunk"], "left")
+    return marked.where(F.col("bits").isNull() | (F.getbit(byte, position % 8) == 0)).select(lines.columns)
 
 
 def load_micro_batch(batch: DataFrame, batch_id: int, store_root: str) -> None:
@@ -43,12 +61,10 @@ def load_micro_batch(batch: DataFrame, batch_id: int, store_root: str) -> None:
     seen = read_batches(spark, p[LOADED_FILES], "source_file string, delivered_at timestamp", before=batch_id)
     earliest = batch.groupBy("source_file").agg(F.min("delivered_at").alias("delivered_at"))
     fresh = earliest.join(seen.select("source_file"), "source_file", "left_anti")
-    line = ["source_file", "delivered_at", "line_no"]
-    begun = batch.join(seen.select("source_file", "delivered_at"), line[:2], "left_semi")
-    for table in (VIEW_STORE, TRANSACTION_STORE, QUARANTINE):
-        done = read_batches(spark, p[table], "source_file string, delivered_at timestamp, line_no int", before=batch_id)
-        begun = begun.join(done.select(line), line, "left_anti")
-    lines = batch.join(fresh, line[:2], "left_semi").unionByName(begun)
+    delivery = ["source_file", "delivered_at"]
+    begun = batch.join(seen.select(delivery), delivery, "left_semi")
+    loaded = read_batches(spark, p[LOADED_LINES], "source_file string, delivered_at timestamp, chunk long, bits binary", before=batch_id)
+    lines = batch.join(fresh, delivery, "left_semi").unionByName(_not_loaded(begun, loaded))
     parsed = landing.parse_landing_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = landing.valid_rows(parsed).withColumn("created_on", stamp_column(stamp))
@@ -73,6 +89,7 @@ def load_micro_batch(batch: DataFrame, batch_id: int, store_root: str) -> None:
             p[QUARANTINE],
             batch_id,
         )
+        write_batch(_loaded_lines(lines), p[LOADED_LINES], batch_id)
         write_batch(fresh, p[LOADED_FILES], batch_id)
     finally:
         parsed.unpersist()

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.validity import SESSION, counted_transactions, counted_views
 from shoptrail.operators.sequence import nearest_view
-from shoptrail.sources.sinks import table_exists
 from shoptrail.streaming.batches import BATCH_ID, read_batches, write_batch
 
 #: How long after the end of its hour a view may still be loaded and counted.
@@ -182,9 +181,6 @@ def start_nearest_page_attribution(
 
 def nearest_page_attribution_result(spark: SparkSession, root: str) -> DataFrame:
     """Credited purchases per page: the ledger summed."""
-    path = f"{root}/ledger"
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], "page string, trans_per_page bigint")
-    ledger = spark.read.parquet(path)
+    ledger = read_batches(spark, f"{root}/ledger", "page string, delta long")
     totals = ledger.groupBy("page").agg(F.sum("delta").cast("long").alias("trans_per_page"))
     return totals.where(F.col("trans_per_page") > 0)
