@@ -87,13 +87,19 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(seen[learnt != 0]), pa.array(learnt[learnt != 0])], ["feature", "weight"])
 
 
+#: The sum of weights behind a score of practically 0.
+UNTRAINED = -35.0
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """Learn ``labels.toxic`` from the texts of ``docs``, matched by ``doc_id``."""
+    """Learn ``labels.toxic`` from the texts of ``docs``, matched by ``doc_id``; without any labelled text, nothing counts as toxic."""
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
     share = min(1.0, rows / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.xxhash64("doc_id").alias("order"), "text", "label")
     learnt = texts.repartition(1).sortWithinPartitions("order").select("text", "label").mapInArrow(_fit, "feature long, weight double").toPandas()
+    if learnt.empty:
+        return Model(np.zeros(0, np.int64), np.zeros(0), UNTRAINED)
     learnt = learnt.sort_values("feature")
     constant = learnt.feature == BUCKETS
     return Model(learnt.feature[~constant].to_numpy(), learnt.weight[~constant].to_numpy(), float(learnt.weight[constant].sum()))
