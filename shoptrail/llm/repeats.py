@@ -33,7 +33,7 @@ from shoptrail.session import work_folder
 
 REPEAT_BYTES, ANCHOR_BYTES = 200, 40
 #: A shard is sorted in parts of about so many bytes, cut between anchors.
-SORT_BYTES = 12 << 20
+SORT_BYTES = 3 << 20
 #: An anchor with more distinct snippets (of up to 360 bytes) is split by the bytes around it.
 PART_SNIPPETS = 1 << 13
 #: Neighbouring windows that stay together in each round of splitting; they share all but so many bytes, less one.
