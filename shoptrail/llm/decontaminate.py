@@ -1,11 +1,13 @@
 """Benchmark phrases found in a corpus through a positional inverted index.
 
-The index stores one posting (term, document, position) for every corpus word that
-the benchmark also uses, and an end marker that holds each document's length.
-A benchmark item is cut into windows of ``WINDOW_WORDS`` words.  The postings of a
-window's rarest terms are shifted by the terms' offsets and intersected; only
-starts on which all of them agree are compared word by word.  All steps are
-DataFrame operations.
+A benchmark item is cut into windows of ``WINDOW_WORDS`` words.  How often each of
+their terms occurs in the corpus decides which terms of a window are its rarest; the
+index stores one posting (term, document, position) for every occurrence of those,
+and an end marker that holds each document's length.  The postings of a window's
+rarest terms are shifted by the terms' offsets and intersected; only starts on
+which all of them agree are compared word by word.  :func:`proximity_matches` lets
+the starts differ by a few words, which also finds passages with words added or
+left out.  All steps are DataFrame operations.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII; A-Z count
 as lower case.  Defined results for odd input: a null or empty text has no words;
@@ -50,44 +52,67 @@ def item_windows(items: DataFrame, id_column: str = "item_id", text_column: str
     )
 
 
-def build_index(docs: DataFrame, vocabulary: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Write and read the postings of all ``term`` values; the empty term marks the end of each document."""
-    terms = vocabulary.unionAll(vocabulary.sparkSession.createDataFrame([("",)], vocabulary.schema))
+def occurrences(docs: DataFrame, vocabulary: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``doc_id``, ``position`` and ``term`` of every word that is a ``term`` of the vocabulary.
+
+    Words are lower-cased one by one: a letter's lower case can depend on its neighbours.
+    """
     if vocabulary.count() <= BROADCAST_WORDS:
-        terms = F.broadcast(terms)
-    listed = F.concat(words(F.lower(docs[f"`{text_column}`"])), F.array(F.lit("")))
-    postings = docs.select(docs[f"`{id_column}`"].alias("doc_id"), F.posexplode(listed).alias("position", "term"))
-    postings.join(terms, "term").write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+        vocabulary = F.broadcast(vocabulary)
+    listed = F.concat(words(docs[f"`{text_column}`"]), F.array(F.lit("")))
+    found = docs.select(docs[f"`{id_column}`"].alias("doc_id"), F.posexplode(listed).alias("position", "word"))
+    return found.select("doc_id", "position", F.lower("word").alias("term")).join(vocabulary, "term")
+
+
+class PhraseIndex:
+    """Postings of the rarest terms of ``phrase`` values: ``postings``, ``probes`` (the terms looked up for each phrase) and ``lengths`` of documents."""
+
+    def __init__(self, docs: DataFrame, phrases: DataFrame, id_column: str = "doc_id", text_column: str = "text"):
+        spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "phrase-index")
+        terms = phrases.select("phrase", F.posexplode(F.split("phrase", " ")).alias("offset", "word")).withColumn("term", F.lower("word"))
+        frequency = occurrences(docs, terms.select("term").distinct(), id_column, text_column).groupBy("term").agg(F.count("*").alias("postings"))
+        rarest = Window.partitionBy("phrase").orderBy("postings", "offset")
+        (
+            terms.join(frequency, "term", "left")
+            .withColumn("postings", F.coalesce("postings", F.lit(0)))
+            .withColumn("place", F.row_number().over(rarest))
+            .where(F.col("place") <= PROBES)
+            .select("term", "phrase", "offset", "place", F.count("*").over(Window.partitionBy("phrase")).alias("needed"))
+            .write.parquet(f"{folder}/probes")
+        )
+        self.folder, self.probes = folder, spark.read.parquet(f"{folder}/probes")
+        looked_up = self.probes.select("term").distinct().unionAll(spark.createDataFrame([("",)], "term string"))
+        occurrences(docs, looked_up, id_column, text_column).write.parquet(f"{folder}/postings")
+        stored = spark.read.parquet(f"{folder}/postings")
+        self.postings = stored.where("term != ''")
+        self.lengths = stored.where("term = ''").groupBy("doc_id").agg(F.max("position").cast("long").alias("n_words"))
+
+    def starts(self) -> DataFrame:
+        """Where a phrase would start for each posting of one of its rarest terms."""
+        return self.postings.join(self.probes, "term").withColumn("start", F.col("position") - F.col("offset"))
+
+
+def proximity_matches(docs: DataFrame, items: DataFrame, slack: int = 3) -> DataFrame:
+    """``doc_id``, ``item_id`` and ``start`` where a window's two rarest terms stand up to ``slack`` words nearer or farther than in the item."""
+    windows = item_windows(items)
+    starts = PhraseIndex(docs, windows.select("phrase").distinct()).starts().withColumn("cell", F.floor(F.col("start") / (slack + 1)))
+    first = starts.where("place = 1").select("doc_id", "phrase", "start", F.explode(F.array(*[F.col("cell") + k for k in (-1, 0, 1)])).alias("cell"))
+    second = starts.where("place = 2").select("doc_id", "phrase", F.col("start").alias("other"), "cell")
+    near = first.join(second, ["doc_id", "phrase", "cell"]).where(F.abs(F.col("start") - F.col("other")) <= slack)
+    return near.join(windows, "phrase").select("doc_id", "item_id", F.greatest("start", F.lit(0)).alias("start")).distinct()
 
 
 def phrase_matches(docs: DataFrame, phrases: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> tuple[DataFrame, DataFrame]:
     """Occurrences (``doc_id``, ``start``, ``n_words``, ``phrase``) of distinct ``phrase`` values, and the documents' lengths."""
-    spark = docs.sparkSession
-    folder = work_folder(spark, "phrase-index")
-    terms = phrases.select("phrase", F.posexplode(F.split("phrase", " ")).alias("offset", "word")).withColumn("term", F.lower("word"))
-    index = build_index(docs, terms.select("term").distinct(), f"{folder}/postings", id_column, text_column)
-
-    frequency = index.groupBy("term").agg(F.count("*").alias("postings"))
-    rarest = Window.partitionBy("phrase").orderBy("postings", "offset")
-    probes = (
-        terms.join(frequency, "term", "left")
-        .withColumn("postings", F.coalesce("postings", F.lit(0)))
-        .withColumn("place", F.row_number().over(rarest))
-        .where(F.col("place") <= PROBES)
-        .select("term", "phrase", "offset", F.count("*").over(Window.partitionBy("phrase")).alias("needed"))
-    )
-    probes.write.parquet(f"{folder}/probes")
-    probes = spark.read.parquet(f"{folder}/probes")
+    spark, index = docs.sparkSession, PhraseIndex(docs, phrases, id_column, text_column)
     agreed = (
-        index.where("term != ''")
-        .join(probes, "term")
-        .groupBy("doc_id", "phrase", (F.col("position") - F.col("offset")).alias("start"))
+        index.starts()
+        .groupBy("doc_id", "phrase", "start")
         .agg(F.count_distinct("offset").alias("found"), F.first("needed").alias("needed"))
         .where("found = needed and start >= 0")
     )
-    agreed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase")).alias("candidates")).write.parquet(f"{folder}/candidates")
-    candidates = spark.read.parquet(f"{folder}/candidates")
+    agreed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase")).alias("candidates")).write.parquet(f"{index.folder}/candidates")
+    candidates = spark.read.parquet(f"{index.folder}/candidates")
 
     texts = docs.select(docs[f"`{id_column}`"].alias("doc_id"), docs[f"`{text_column}`"].alias("text"))
     size = lambda phrase: F.size(F.split(phrase, " "))
@@ -98,8 +123,7 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, id_column: str = "doc_id
         .select("doc_id", F.explode(F.filter("candidates", same)).alias("match"))
         .select("doc_id", "match.start", size(F.col("match.phrase")).alias("n_words"), "match.phrase")
     )
-    lengths = index.where("term = ''").groupBy("doc_id").agg(F.max("position").cast("long").alias("n_words"))
-    return matches, lengths
+    return matches, index.lengths
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
