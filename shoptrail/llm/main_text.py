@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.tables import read_table
 
-#: Comments, elements whose content is no text, and tags with their attributes.
+#: Comments, elements whose content is no text, and tags with their attributes.  A quote opens a value only right after "=".
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<mute>script|style|noscript|template|title|textarea|select|button|svg|iframe|object)\b[^>]*>.*?(?:</(?P=mute)\s*>|\Z)"""
-    r"""|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^>"'])*+)>""",
+    r"""|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""",
     re.DOTALL | re.IGNORECASE,
 )
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s",
@@ -43,7 +44,7 @@ _ASIDE = (
 )
 #: Whole names of marked-off parts, also with a place before or a kind of box after them ("site-footer", "cookie-banner"), but not "has-sidebar".
 ASIDE_NAME = re.compile(
-    rf"(?:(?:bottom|global|left|main|page|primary|right|secondary|site|top)[-_]+)*{_ASIDE}(?:[-_]+(?:{_ASIDE}|area|bar|box|buttons?|container|form|links?|list|posts?|section|\d+))*", re.IGNORECASE
+    rf"(?:(?:bottom|global|left|main|page|primary|right|reader|secondary|site|top|user|visitor)[-_]+)*{_ASIDE}(?:[-_]+(?:{_ASIDE}|area|author|bar|body|box|buttons?|container|form|items?|links?|list|posts?|section|text|thread|\d+))*", re.IGNORECASE
 )
 #: Frequent function words of English, German, French and Spanish.
 FUNCTION_WORDS = set(
@@ -80,15 +81,17 @@ def _decide(text: str, linked: int, aside: bool) -> bool | None:
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page with the first pass's decisions."""
     blocks: list[Block] = []
-    open_parts: list[tuple[str, bool, int]] = [("", False, 0)]
+    #: Name, whether marked off, number, and whether within the article, of each open part.
+    open_parts: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+    open_names: Counter[str] = Counter()
     pieces, linked_pieces, in_link, at, part_count = [], [], False, 0, 0
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
             linked = " ".join(html.unescape("".join(linked_pieces)).split())
-            in_article = any(name in ("article", "main") for name, _, _ in open_parts)
-            blocks.append(Block(text, open_parts[-1][2], in_article, open_parts[-1][1], _decide(text, len(linked), open_parts[-1][1])))
+            _, aside, part, in_article = open_parts[-1]
+            blocks.append(Block(text, part, in_article, aside, _decide(text, len(linked), aside)))
         pieces.clear()
         linked_pieces.clear()
 
@@ -113,13 +116,15 @@ def page_blocks(page: str) -> list[Block]:
         in_link = False
         if tag in PARTS and not ends:
             part_count += 1
-            within_text = any(name in ("article", "main") for name, _, _ in open_parts)
+            within_text = open_parts[-1][3]
             aside = open_parts[-1][1] or tag in ASIDE_PARTS or (tag == "header" and not within_text) or (tag not in TEXT_PARTS and _named_aside(m["attributes"]))
-            open_parts.append((tag, aside, part_count))
-        elif tag in PARTS:
-            depth = next((k for k in range(len(open_parts) - 1, 0, -1) if open_parts[k][0] == tag), None)
-            if depth:
-                del open_parts[depth:]
+            open_parts.append((tag, aside, part_count, within_text or tag in ("article", "main")))
+            open_names[tag] += 1
+        elif open_names[tag]:
+            name = None
+            while name != tag:
+                name = open_parts.pop()[0]
+                open_names[name] -= 1
     add(page[at:])
     close_block()
     return blocks
