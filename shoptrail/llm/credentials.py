@@ -3,9 +3,9 @@
 Patterns find assignments (``password = ...``), access keys and long hexadecimal
 strings; a wider pattern finds other long strings that mix letters and digits.
 The values' hashes are counted over the whole corpus by distinct repository and
-owner.  A value that several owners publish is a copied example; one that a
-single owner holds looks live.  The wide pattern's finds are only reported when
-they look live.  All steps are DataFrame operations.
+owner.  A value that several owners publish, or that was copied into many
+repositories, is an example; one that stays with its owner looks live.  The wide
+pattern's finds are only reported when they look live.  All steps are DataFrame operations.
 
 Defined results for odd input: a null text counts as empty; rows that share an id
 count as one document, with the spans of all of them; a null owner or repository
@@ -25,11 +25,11 @@ PATTERNS = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
-    ("token", r"\b(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{24,}", 0, 24),
+    ("token", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}", 0, 24),
 )
 BASE_KINDS = ("assign", "access", "hex")
-#: A value that so many owners publish is a copied example.
-EXAMPLE_OWNERS = 3
+#: A value that so many owners publish, or that stands in so many repositories, is a copied example.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 20
 
 
 def _spans(text: Column, order: int, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -47,7 +47,10 @@ def _spans(text: Column, order: int, kind: str, pattern: str, group: int, least:
 
     pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("before"), found.alias("match"))
     spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), F.filter(spans, lambda s: F.char_length(s["value"]) >= least)).otherwise(empty)
+    plausible = lambda value: F.char_length(value) >= least
+    if kind == "token":  # words and numbers alone are no tokens
+        plausible = lambda value: value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+    return F.when(text.rlike(pattern), F.filter(spans, lambda s: plausible(s["value"]))).otherwise(empty)
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", owner_column: str = "source", repository_column: str = "doc_id") -> DataFrame:
@@ -72,11 +75,13 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         .groupBy("value_key", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("value_key").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    live = F.col("owners") < EXAMPLE_OWNERS
+    live = (F.col("owners") < EXAMPLE_OWNERS) & (F.col("repositories") < EXAMPLE_REPOSITORIES)
     shown = F.col("kind").isin(*BASE_KINDS) | live
     span = F.struct("start", "order", "kind", "end", "owners", "repositories", live.alias("live"))
+    # Documents without finds have no key; their ids keep them apart.
+    keyed = spans.withColumn("value_key", F.coalesce("value_key", F.col("doc_id").cast("string")))
     return (
-        spans.join(spread, "value_key", "left")
+        keyed.join(spread, "value_key", "left")
         .groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.when(shown, span))).alias("spans"))
     )
