@@ -3,9 +3,9 @@
 A byte goes when a string of ``REPEAT_BYTES`` bytes that covers it also starts
 anywhere else in the corpus.  Each such window belongs to the place of its least
 hashed ``ANCHOR_BYTES`` bytes, which is the same wherever the window occurs.
-Neighbouring windows of one anchor form a snippet.  Only snippets whose anchor
-occurs more than once go on; equal ones collapse, and all snippets of an anchor
-meet in one part.  The snippets of an anchor with too many different surroundings are
+Neighbouring windows of one anchor form a snippet.  An anchor that occurs once has no
+repeated window; one whose snippets are all equal has no other.  The rest are sorted:
+equal snippets collapse, and all snippets of an anchor meet in one part.  The snippets of an anchor with too many different surroundings are
 first cut into pieces that share more bytes than the anchor, up to whole windows, so
 every part has a size bound.  Parts are sorted in memory by induction
 (:mod:`shoptrail.llm.suffix_sort`), so equal windows become neighbours, and the
@@ -23,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.suffix_sort import sort_suffixes
@@ -72,34 +72,31 @@ def snippets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np
         yield first, part, sums, text[start], start, windows, hashed[anchor[start]].view(np.int64), start - bounds[text[start]], anchor[start] - start
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each snippet starts, its windows, and the hashes of its anchor and of all its bytes."""
     for batch in batches:
-        for first, _, _, text, _, _, anchor, place, _ in snippets(batch["text"]):
-            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(first + text)), pa.array(anchor), pa.array(place.astype(np.int32))], ["id", "anchor", "place"])
+        for first, _, sums, text, start, windows, anchor, place, _ in snippets(batch["text"]):
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(first + text)), pa.array(anchor), pa.array(_keys(sums, start, windows)), pa.array(place.astype(np.int32)), pa.array(windows.astype(np.int32))],
+                ["id", "anchor", "key", "place", "windows"],
+            )
 
 
-def _chosen(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """The snippets whose place is listed in ``places``, with the hash of their bytes."""
-    places = batch["places"]
-    listed = np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy())) << 32 | places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    for first, part, sums, text, start, windows, anchor, place, lead in snippets(batch["text"]):
-        k = np.flatnonzero(np.isin((first + text) << 32 | place, listed))
-        key = mix(range_hash(sums, start[k], start[k] + windows[k] + REPEAT_BYTES - 1) ^ windows[k].astype(np.uint64)).view(np.int64)
-        yield first + text[k], part, start[k], windows[k], anchor[k], place[k], lead[k], key
+def _keys(sums: np.ndarray, start: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    return mix(range_hash(sums, start, start + windows + REPEAT_BYTES - 1) ^ windows.astype(np.uint64)).view(np.int64)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the snippets whose place is listed in ``places``."""
     for batch in batches:
-        for _, part, start, windows, anchor, _, lead, key in _chosen(batch):
-            _, k, copies = np.unique(key, return_index=True, return_counts=True)
+        places = batch["places"]
+        listed = np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy())) << 32 | places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        for first, part, sums, text, start, windows, anchor, place, lead in snippets(batch["text"]):
+            k = np.flatnonzero(np.isin((first + text) << 32 | place, listed))
+            key, own, copies = np.unique(_keys(sums, start[k], windows[k]), return_index=True, return_counts=True)
+            k = k[own]
             texts = [part[a : a + n + REPEAT_BYTES - 1].tobytes() for a, n in zip(start[k], windows[k])]
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[k]), pa.array(key[k]), pa.array(texts, pa.binary()), pa.array(copies), pa.array(lead[k].astype(np.int32))], ["anchor", "key", "snippet", "copies", "lead"])
-
-
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for text, _, _, _, _, place, _, key in _chosen(batch):
-            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(text)), pa.array(key), pa.array(place.astype(np.int32))], ["id", "key", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[k]), pa.array(key), pa.array(texts, pa.binary()), pa.array(copies), pa.array(lead[k].astype(np.int32))], ["anchor", "key", "snippet", "copies", "lead"])
 
 
 def _split(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,14 +142,14 @@ def bounded_parts(cut: DataFrame, folder: str) -> tuple[DataFrame, list[DataFram
         large = spark.read.parquet(f"{folder}/large-{width}")
         if large.isEmpty():
             break
-        newest.join(F.broadcast(large), "anchor", "left_semi").mapInArrow(
+        newest.join(large, "anchor", "left_semi").mapInArrow(
             partial(_split, width), "anchor long, key long, snippet binary, copies long, lead int, whole long, shift int"
         ).write.parquet(f"{folder}/pieces-{width}")
         pieces = spark.read.parquet(f"{folder}/pieces-{width}")
         links.append(pieces.select("whole", "key", "shift"))
         _distinct(pieces).write.parquet(f"{folder}/snippets-{width}")
         newest = spark.read.parquet(f"{folder}/snippets-{width}")
-        parts = parts.join(F.broadcast(large), "anchor", "left_anti").unionByName(newest)
+        parts = parts.join(large, "anchor", "left_anti").unionByName(newest)
     return parts, links
 
 
@@ -214,6 +211,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, removed, spans = [], [], []
         for text, ranges in zip(batch["text"], batch["ranges"]):
             data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+            if not len(ranges.values):
+                kept.append(data.tobytes())
+                removed.append(0)
+                spans.append([])
+                continue
             change = np.zeros(len(data) + 1, np.int64)
             for name, step in (("first", 1), ("end", -1)):
                 np.add.at(change, np.minimum(ranges.values.field(name).to_numpy(), len(data)), step)
@@ -232,14 +234,15 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(docs[f"`{id_column}`"].alias("id"), docs[f"`{text_column}`"].alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
 
-    anchors = texts.where("id is not null").mapInArrow(_anchors, f"id {kind}, anchor long, place int")
-    anchors.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor").write.parquet(f"{folder}/anchors")
-    shared = anchors.join(spark.read.parquet(f"{folder}/anchors").hint("merge"), "anchor").groupBy("id").agg(F.collect_set("place").alias("places"))
-    texts.join(shared.hint("merge"), "id", "left").write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-    open_texts = texts.where("places is not null")
+    texts.where("id is not null").mapInArrow(_listing, f"id {kind}, anchor long, key long, place int, windows int").write.parquet(f"{folder}/listing")
+    listing = spark.read.parquet(f"{folder}/listing")
+    # an anchor that always has the same surroundings needs no sorting: all its windows are repeated
+    anchors = listing.groupBy("anchor").agg(F.count("*").alias("places"), (F.min("key") != F.max("key")).alias("varies")).where("places > 1").select("anchor", "varies")
+    listing.join(anchors.hint("merge"), "anchor").select("id", "key", "place", "windows", "varies").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
 
-    cut = open_texts.mapInArrow(_cut, "anchor long, key long, snippet binary, copies long, lead int")
+    varied = shared.where("varies").groupBy("id").agg(F.collect_set("place").alias("places"))
+    cut = texts.join(varied.hint("merge"), "id").select("text", "places").mapInArrow(_cut, "anchor long, key long, snippet binary, copies long, lead int")
     parts, links = bounded_parts(cut, folder)
     parts.repartition("anchor").sortWithinPartitions("anchor", "key").mapInArrow(_sort_shard, "key long, first int, end int").write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
@@ -247,18 +250,17 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         found = pieces.join(windows, "key").select(F.col("whole").alias("key"), (F.col("first") + F.col("shift")).alias("first"), (F.col("end") + F.col("shift")).alias("end"))
         windows = windows.unionAll(found)
 
-    places = open_texts.mapInArrow(_places, f"id {kind}, key long, place int")
-    span = F.struct((F.col("place") + F.col("first")).alias("first"), (F.col("place") + F.col("end") + REPEAT_BYTES - 1).alias("end"))
-    ranges = places.join(windows.hint("merge"), "key").groupBy("id").agg(F.collect_list(span).alias("ranges"))
-    ranges.write.parquet(f"{folder}/ranges")
-    ranges = spark.read.parquet(f"{folder}/ranges")
+    def span(first: Column, end: Column) -> Column:
+        return F.struct((F.col("place") + first).alias("first"), (F.col("place") + end + REPEAT_BYTES - 1).alias("end")).alias("span")
+
+    same = shared.where("not varies").select("id", span(F.lit(0), F.col("windows")))
+    partly = shared.where("varies").join(windows.hint("merge"), "key").select("id", span(F.col("first"), F.col("end")))
+    same.unionAll(partly).groupBy("id").agg(F.collect_list("span").alias("ranges")).write.parquet(f"{folder}/ranges")
+    ranged = texts.join(spark.read.parquet(f"{folder}/ranges").hint("merge"), "id", "left")
     none = F.array().cast("array<struct<first:int,end:int>>")
-    changed = (
-        open_texts.drop("places").join(ranges.hint("merge"), "id", "left").withColumn("ranges", F.coalesce("ranges", none))
-        .mapInArrow(_remove, f"id {kind}, kept binary, n_removed long, spans array<struct<first:int,end:int>>")
+    return ranged.select("id", "text", F.coalesce("ranges", none).alias("ranges")).mapInArrow(
+        _remove, f"id {kind}, kept binary, n_removed long, spans array<struct<first:int,end:int>>"
     )
-    whole = texts.where("places is null").select("id", F.coalesce("text", F.lit("")).cast("binary").alias("kept"), F.lit(0).cast("long").alias("n_removed"), none.alias("spans"))
-    return whole.unionAll(changed)
 
 
 def run_repeat_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
