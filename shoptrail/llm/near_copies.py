@@ -37,6 +37,8 @@ from shoptrail.session import work_folder
 
 #: Cells of the frequency table that orders n-grams; the table has this size for any corpus.
 FREQUENCY_CELLS = 1 << 19
+#: Sections in which the tasks' counts are added up.
+FREQUENCY_SECTIONS = 64
 #: Column blocks for which a document's n-grams are counted.
 BLOCKS = 128
 _STEP = 0xD6E8FEB86659FD93
@@ -60,21 +62,38 @@ def text_grams(column: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndar
 
 
 def _count_cells(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's counts, as the bytes of one row for each section of the table."""
     counts = np.zeros(FREQUENCY_CELLS, np.int64)
     for batch in batches:
         for _, _, _, grams, _ in text_grams(batch["text"], words):
             counts += np.bincount((grams % np.uint64(FREQUENCY_CELLS)).astype(np.int64), minlength=FREQUENCY_CELLS)
-    cells = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], ["cell", "grams"])
+    if counts.any():
+        yield _sections(dict(enumerate(counts.reshape(FREQUENCY_SECTIONS, -1))))
+
+
+def _add_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of all rows of each section."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for section, counts in zip(batch["section"].to_pylist(), batch["counts"].to_pylist()):
+            sums[section] = sums.get(section, 0) + np.frombuffer(counts, np.int64)
+    if sums:
+        yield _sections(sums)
+
+
+def _sections(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int32()), pa.array([c.tobytes() for c in counts.values()], pa.binary())], ["section", "counts"])
 
 
 def frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
     """For each cell of n-gram hashes, how far its count stands above what chance gives (as a power of two)."""
-    counted = texts.select("text").mapInArrow(partial(_count_cells, words), "cell int, grams long").groupBy("cell").agg(F.sum("grams").alias("grams")).toPandas()
-    counts = np.zeros(FREQUENCY_CELLS)
-    counts[counted.cell] = counted.grams
+    kind = "section int, counts binary"
+    counted = texts.select("text").mapInArrow(partial(_count_cells, words), kind).repartition("section").mapInArrow(_add_sections, kind)
+    counts = np.zeros((FREQUENCY_SECTIONS, FREQUENCY_CELLS // FREQUENCY_SECTIONS))
+    for row in counted.collect():
+        counts[row.section] = np.frombuffer(row.counts, np.int64)
     mean = counts.mean()
-    return np.log2(1 + np.maximum(0, counts - mean - 4 * np.sqrt(mean))).astype(np.uint8)
+    return np.log2(1 + np.maximum(0, counts.ravel() - mean - 4 * np.sqrt(mean))).astype(np.uint8)
 
 
 def ordered_sets(column: pa.Array, words: int, levels: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
