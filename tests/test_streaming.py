@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans import incremental, loads, purchases, reports, scheduled
 from shoptrail.sources import landing, stores
-from shoptrail.streaming import file_load, live_reports
+from shoptrail.streaming import attribution, file_load, live_reports
 from tests.compare import assert_same_frames
 
 
@@ -111,8 +111,8 @@ def test_live_nearest_attribution_moves_credits(spark, sf_mid, scratch):
     root = os.path.join(scratch, "nearest")
     sv = spark.readStream.schema(views.schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(vfolder)
     st = spark.readStream.schema(trans.schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(tfolder)
-    live_reports.start_nearest_page_attribution(sv, st, root, os.path.join(scratch, "ck")).awaitTermination()
-    got = live_reports.nearest_page_attribution_result(spark, root)
+    attribution.start_nearest_page_attribution(sv, st, root, os.path.join(scratch, "ck")).awaitTermination()
+    got = attribution.nearest_page_attribution_result(spark, root)
     assert_same_frames(got, purchases.transactions_per_nearest_page(views, trans))
 
 
