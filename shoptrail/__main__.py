@@ -23,10 +23,10 @@ from pyspark.sql import SparkSession
 
 
 def _reports() -> dict:
-    from shoptrail.plans import activity, approximate, journeys, navigation, purchases, quality, reports, visits
+    from shoptrail.plans import activity, approximate, journeys, navigation, purchases, quality, recommendations, reports, visits
 
     out = {}
-    for module in (reports, activity, purchases, navigation, quality, approximate, visits, journeys):
+    for module in (reports, activity, purchases, navigation, quality, approximate, visits, journeys, recommendations):
         for attr in dir(module):
             if attr.startswith("run_"):
                 out[attr[len("run_"):]] = getattr(module, attr)

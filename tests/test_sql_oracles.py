@@ -12,7 +12,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 
-MODULES = ["reports", "activity", "purchases", "navigation", "quality", "visits", "journeys", "history", "compaction", "monitoring"]
+MODULES = ["reports", "activity", "purchases", "navigation", "quality", "visits", "journeys", "history", "compaction", "monitoring", "recommendations"]
 
 
 def _pairs():
