@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shoptrail.llm.tables import read_table
-from shoptrail.session import work_folder
+from shoptrail.session import work_folder, written_table
 
 WINDOW_WORDS = 10
 #: How many of a window's rarest terms are intersected before words are compared.
@@ -146,7 +146,9 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs."""
     matches, _ = phrase_matches(docs, item_windows(items).select("phrase").distinct())
-    return docs.join(matches.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Once written, a short list has a known size, and Spark need not shuffle the texts to join it.
+    contaminated = written_table(matches.select("doc_id").distinct(), "contaminated")
+    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
 
 
 def run_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
