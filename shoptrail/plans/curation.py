@@ -32,11 +32,12 @@ def page_form(name: str) -> str:
 
 
 def _form(name: str) -> Column:
-    """:func:`page_form` of a column; Spark has no NFKC function."""
+    """:func:`page_form` of a column, once for each distinct name of a batch; Spark has no NFKC function."""
 
     @F.pandas_udf("string")
     def forms(names: pd.Series) -> pd.Series:
-        return names.map(page_form, na_action="ignore")
+        known = {name: page_form(name) for name in names.dropna().unique()}
+        return pd.Series([known.get(name) for name in names], dtype=object)
 
     return forms(F.col(name))
 
@@ -48,24 +49,25 @@ CLEAN_STORE = (
 )
 
 
-def catalogue_names(pages: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """``logged_page`` and its catalogue ``match`` for each distinct page value that has one.
+def with_catalogue_names(views: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``views`` and the catalogue page ``match`` that their ``logged_page`` means, if any.
 
     Of several catalogue pages with one form, that equal to the logged text counts,
-    else the first in code-point order.
+    else the first in code-point order.  Only the catalogue is sent around: a join that
+    deals out the views by page would leave all views of a popular page to one task.
     """
     listed = catalogue.select("page").where("page is not null").distinct()
     first = listed.withColumn("form", _form("page")).groupBy("form").agg(F.min("page").alias("first_page"))
-    logged = pages.select(F.col("page").alias("logged_page")).where("page is not null").distinct().withColumn("form", _form("logged_page"))
     same = listed.select(F.col("page").alias("logged_page"), F.col("page").alias("same_page"))
-    return logged.join(first, "form").join(same, "logged_page", "left").select("logged_page", F.coalesce("same_page", "first_page").alias("match"))
+    named = views.withColumn("form", _form("logged_page")).join(F.broadcast(first), "form", "left").join(F.broadcast(same), "logged_page", "left")
+    return named.withColumn("match", F.coalesce("same_page", "first_page")).drop("form", "first_page", "same_page")
 
 
 def checked_page_views(views: DataFrame, catalogue: DataFrame, days: tuple[str, str] = LOG_DAYS) -> DataFrame:
     """Rows of each file's latest load under catalogue names, with the ``reason`` to drop them (null for clean rows)."""
     latest = views.groupBy("source_file").agg(F.max("created_on").alias("created_on"))
-    current = views.join(latest, ["source_file", "created_on"], "left_semi").withColumnRenamed("page", "logged_page")
-    named = current.join(catalogue_names(views, catalogue), "logged_page", "left").select(
+    current = views.join(F.broadcast(latest), ["source_file", "created_on"], "left_semi").withColumnRenamed("page", "logged_page")
+    named = with_catalogue_names(current, catalogue).select(
         "user_id", "session_id", "timestamp", F.coalesce("match", "logged_page").alias("page"), F.col("match").isNotNull().alias("in_catalogue"),
         "logged_page", "source_file", "line_no", "created_on",
     )
@@ -74,10 +76,13 @@ def checked_page_views(views: DataFrame, catalogue: DataFrame, days: tuple[str,
 
 
 def curate_page_views(views: DataFrame, catalogue: DataFrame, path: str, days: tuple[str, str] = LOG_DAYS) -> None:
-    """Write the clean store (partition ``status=clean``) and its quarantine (``status=dropped``) in one pass."""
+    """Write the clean store (partition ``status=clean``) and its quarantine (``status=dropped``).
+
+    Each is written by itself, since a write to several partitions sorts a task's rows first.
+    """
     checked = checked_page_views(views, catalogue, days)
-    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("dropped"))
-    checked.withColumn("status", status).write.partitionBy("status").parquet(path)
+    checked.where("reason is not null").write.parquet(f"{path}/status=dropped")
+    checked.where("reason is null").write.parquet(f"{path}/status=clean")
 
 
 def read_clean_views(spark: SparkSession, path: str) -> DataFrame:

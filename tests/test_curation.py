@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from shoptrail.plans import curation
 from tests.fixtures import VIEW_SCHEMA
 
@@ -21,3 +23,14 @@ def test_clean_rows_and_quarantine(spark, scratch):
     clean = {k: (r.page, r.in_catalogue) for k, r in stored.items() if r.status == "clean"}
     assert clean == {0: ("Page1", True), 1: ("Page1", True), 2: ("Page1", True), 3: ("page2", True), 4: ("Page9", False)}
     assert {k: r.reason for k, r in stored.items() if r.status == "dropped"} == {5: "page", 6: "page", 90: "timestamp", 91: "user_id"}
+
+
+def test_views_of_one_page_stay_spread_over_tasks(spark):
+    views = spark.createDataFrame([("U", "S", DAY, "page1", "f", k, NEW) for k in range(400)], VIEW_SCHEMA).repartition(4)
+    catalogue = spark.createDataFrame([("Page1", "a")], "page string, source_file string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = curation.checked_page_views(views, catalogue).groupBy("page", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {r.page for r in tasks} == {"Page1"} and len(tasks) == 4
