@@ -109,12 +109,14 @@ def reload_inflation_by_file(views: DataFrame, transactions: DataFrame) -> DataF
     """Files appended more than once: loads, rows, distinct lines and the extra rows."""
     s = stacked_stores(views, transactions).select("source_file", "created_on", "line_no")
     # Two plain aggregations instead of two distinct counts (which Spark plans by
-    # doubling every row): rows per load, then distinct lines per file.
+    # doubling every row): rows per load, then distinct lines per file, only of
+    # the files that were loaded again.
     per_load = s.groupBy("source_file", "created_on").agg(_n().alias("rows"))
     loads = per_load.groupBy("source_file").agg(_n().alias("loads"), F.sum("rows").alias("rows")).where(
         F.col("loads") >= 2
     )
-    lines = s.select("source_file", "line_no").distinct().groupBy("source_file").agg(_n().alias("lines"))
+    again = s.select("source_file", "line_no").join(F.broadcast(loads.select("source_file")), "source_file", "left_semi")
+    lines = again.distinct().groupBy("source_file").agg(_n().alias("lines"))
     return loads.join(lines, "source_file").select(
         "source_file", "loads", F.col("rows").cast("long").alias("rows"), "lines",
         (F.col("rows") - F.col("lines")).cast("long").alias("extra_rows"),

@@ -7,8 +7,11 @@ import unicodedata
 import numpy as np
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from shoptrail.plans import navigation, quality
 from tests.compare import duck
+from tests.fixtures import frames
 
 
 def test_page_name_variants(spark, odd_dir):
@@ -49,3 +52,15 @@ def test_rewritten_stores_hold_each_line_once(spark, odd_dir, scratch):
         assert back.groupBy("source_file", "line_no").count().where("count > 1").count() == 0
         assert back.select("source_file", "line_no").distinct().count() == \
             original.select("source_file", "line_no").distinct().count()
+
+
+def test_lines_are_told_apart_only_in_files_loaded_again(spark):
+    views, transactions = frames(spark, copies=2)
+    other = views.limit(5).withColumn("source_file", F.lit("once.csv")).withColumn("created_on", F.lit("2025-01-05").cast("timestamp"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = quality.reload_inflation_by_file(views.unionByName(other), transactions)
+        assert "once.csv" not in {r.source_file for r in found.collect()}
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
