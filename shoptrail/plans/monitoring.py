@@ -111,7 +111,7 @@ select event_date, page, views::bigint as views, norm::double as norm, spread::d
 def clean_transactions(transactions: DataFrame, days: tuple[str, str] = curation.LOG_DAYS) -> DataFrame:
     """Purchases of each file's latest load, within the days that the log covers."""
     latest = transactions.groupBy("source_file").agg(F.max("created_on").alias("created_on"))
-    current = transactions.join(latest, ["source_file", "created_on"], "left_semi")
+    current = transactions.join(F.broadcast(latest), ["source_file", "created_on"], "left_semi")
     return current.where(event_date("timestamp").between(*[F.lit(day).cast("date") for day in days]))
 
 
