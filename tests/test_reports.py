@@ -146,3 +146,12 @@ def test_collapsed_path_equals_standalone_reports(spark, odd_dir):
     assert_same_frames(got["page_users"], reports.users_per_page(v))
     assert_same_frames(got["page_trans"], reports.transactions_per_page(v, t))
     assert_same_frames(got["user_purchasing_time"], reports.time_to_purchase(v, t))
+
+
+def test_only_the_ends_of_sessions_with_purchases_are_kept_for_credits(spark):
+    views = [("U1", "S1", second, f"Page{second}") for second in range(10)] + [("U2", "S2", 5, "Home")]
+    v = spark.createDataFrame(views, "user_id string, session_id string, timestamp int, page string")
+    t = spark.createDataFrame([("U1", "S1", 20, "A")], "user_id string, session_id string, timestamp int, transaction string")
+    kept = {}
+    reports.report_totals(v, t, lambda df, name: kept.setdefault(name, df))
+    assert {(r.session_id, r.page) for r in kept["session-ends"].collect()} == {("S1", "Page0"), ("S1", "Page9")}
