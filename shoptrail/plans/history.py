@@ -10,7 +10,8 @@ the state after each run:
 * purchases are credited through the ends of sessions.  A session's latest views
   are in force until a later view is loaded, its earliest purchases until an
   earlier one is.  Each pair of the two counts while both are in force, so it adds
-  its credit on one date and takes it back on another.
+  its credit on one date and takes it back on another.  Views of sessions without
+  purchases are left out of this step.
 
 A rank can change although its page's count doesn't, so pages are ranked anew on
 each date with new views, over one row per page.
@@ -25,7 +26,7 @@ from pyspark.sql.window import Window
 from shoptrail.functions.calendar import utc_date_of_timestamp
 from shoptrail.functions.rounding import round_ratio_half_up
 from shoptrail.functions.validity import SESSION, counted_transactions, counted_views
-from shoptrail.operators.relational import rank_by_value
+from shoptrail.operators.relational import in_sessions_of, rank_by_value
 from shoptrail.plans.sqlparts import COUNTED_TRANSACTIONS_SQL, COUNTED_VIEWS_SQL, round_ratio_sql
 from shoptrail.session import written_table
 from shoptrail.sources import stores
@@ -103,11 +104,13 @@ def _ranked_hits(hits: DataFrame) -> DataFrame:
 
 def report_history(views: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per report, key and longest stretch of runs with the same value and rank; ``valid_to`` is null for what still holds."""
-    v = written_table(_per_load(counted_views(views), "page"), "view-loads")
+    seen = counted_views(views).select(*SESSION, "timestamp", "page", "created_on")
     t = written_table(_per_load(counted_transactions(transactions)), "purchase-loads")
+    v = written_table(_per_load(in_sessions_of(seen, t), "page"), "view-loads")
 
-    hits = _running(v, "page", "n")
-    first_seen = v.groupBy(*SESSION, "page").agg(F.min("day").alias("day")).withColumn("n", F.lit(1))
+    dated = seen.select(*SESSION, "page", utc_date_of_timestamp("created_on").alias("day"), F.lit(1).alias("n"))
+    hits = written_table(_running(dated, "page", "n"), "page-hits")
+    first_seen = dated.groupBy(*SESSION, "page").agg(F.min("day").alias("day")).withColumn("n", F.lit(1))
     page_pairs = _pairs_in_force(in_force(v, "last"), in_force(t, "first"))
     credits = page_pairs.withColumn("credit", F.col("sign") * F.col("n") * F.col("t_n"))
 
