@@ -158,9 +158,17 @@ from v group by 1
 """
 
 
-def sessions_spanning_files(views: DataFrame) -> DataFrame:
-    """Sessions whose counted views came in two or more files."""
-    per = counted_views(views).groupBy(*SESSION).agg(F.countDistinct("source_file").alias("files"), _n().alias("views"))
+def sessions_spanning_files(views: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
+    """Sessions whose counted views came in two or more files.
+
+    The number of tasks follows the number of views, so the groups that one task
+    holds stay as few however long the log is.  A session's views are first counted
+    per file, each file's apart from the others'.
+    """
+    tasks = 1 + views.count() // rows_per_task
+    v = counted_views(views).select(*SESSION, "source_file").repartition(tasks, *SESSION, "source_file")
+    per_file = v.groupBy(*SESSION, "source_file").agg(_n().alias("n")).repartition(tasks, *SESSION)
+    per = per_file.groupBy(*SESSION).agg(F.count("source_file").alias("files"), F.sum("n").alias("views"))
     return per.where(F.col("files") >= 2)
 
 

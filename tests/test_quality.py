@@ -64,3 +64,11 @@ def test_lines_are_told_apart_only_in_files_loaded_again(spark):
         assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_sessions_of_several_files_are_found_in_tasks_that_follow_the_number_of_views(spark):
+    views, _ = frames(spark)
+    other = views.where("user_id = 'U1' and session_id = 'S2'").withColumn("source_file", F.lit("other.csv"))
+    found = quality.sessions_spanning_files(views.unionByName(other), rows_per_task=3)
+    assert [tuple(r) for r in found.collect()] == [("U1", "S2", 2, 6)]
+    assert found.rdd.getNumPartitions() == 1 + (views.count() + 3) // 3
