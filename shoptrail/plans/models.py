@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.calendar import hour_of_day
 from shoptrail.functions.validity import SESSION, counted_transactions, counted_views
+from shoptrail.session import written_table
 from shoptrail.sources import stores
 
 SESSION_FEATURES = [
@@ -91,7 +92,8 @@ def purchase_propensity_model(
     """Score every session with the probability of a purchase, learned from earlier sessions.
 
     Returns the session, its start, the ``split`` it belongs to (``train`` or
-    ``holdout``), the observed label and the predicted probability.
+    ``holdout``), the observed label and the predicted probability.  The scores
+    are written while the features are still kept, so these are built only once.
     """
     features = session_features(views, transactions).cache()
     cuts = features.approxQuantile("first_view", [train_share], 0.001)
@@ -107,15 +109,16 @@ def purchase_propensity_model(
         ]
     )
     model = pipeline.fit(feats.where(F.col("split") == "train"))
-    features.unpersist()
-    scored = model.transform(feats)
-    return scored.select(
+    scored = model.transform(feats).select(
         *SESSION,
         "first_view",
         "split",
         F.col("purchased").cast("boolean").alias("purchased"),
         vector_to_array("probability")[1].alias("purchase_probability"),
     )
+    result = written_table(scored, "purchase-scores")
+    features.unpersist()
+    return result
 
 
 USER_FEATURES = ["log_sessions", "log_views_per_session", "pages_per_session", "purchases_per_session", "log_mean_duration"]

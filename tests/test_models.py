@@ -45,3 +45,8 @@ def test_prior_sessions_match_single_window(spark, sf_mid):
     want = s.select("user_id", "session_id", (F.row_number().over(
         Window.partitionBy("user_id").orderBy("first_view", "session_id")) - 1).cast("long").alias("prior_sessions"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_scores_do_not_build_the_features_again(spark, sf_small):
+    scored = models.run_purchase_propensity_model(spark, sf_small)
+    assert scored.inputFiles() and not any("page_views" in name for name in scored.inputFiles())
