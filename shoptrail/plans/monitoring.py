@@ -6,6 +6,7 @@ from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shoptrail.functions.calendar import event_date, utc_date_of_timestamp, week_start
 from shoptrail.functions.validity import SESSION, counted_transactions, counted_views
@@ -17,27 +18,41 @@ from shoptrail.sources import stores
 SIDES = ("week", "page_type", "purchased")
 
 
-def shop_dashboard_cube(views: DataFrame, transactions: DataFrame, catalogue: DataFrame) -> DataFrame:
+def shop_dashboard_cube(views: DataFrame, transactions: DataFrame, catalogue: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
     """Views, sessions and visitors by week, page type and purchase, with every subtotal (null: all values).
 
-    A session belongs to one user, so distinct sessions and users follow from one
-    aggregation after the other: per session, then per user, then per total.  No
-    task sees the sessions of a total together.
+    A session has one row for each week and page type.  The first of them within its
+    week, its page type and the session are marked, so sums of the marks count distinct
+    sessions.  Then a user has one row for each combination of values, and only those
+    rows are repeated for the subtotals.  No task sees the sessions of a total or of a
+    user together, and the number of tasks follows the number of views.
     """
+    tasks = 1 + views.count() // rows_per_task
     types = catalogue.where("page is not null and page_type is not null").groupBy("page").agg(F.min("page_type").alias("page_type"))
-    bought = counted_transactions(transactions).select(*SESSION).distinct().withColumn("purchased", F.lit(True))
-    per_page = counted_views(views).groupBy(*SESSION, week_start("timestamp").alias("week"), "page").agg(F.count(F.lit(1)).alias("views"))
-    rows = per_page.join(types, "page", "left").join(bought, list(SESSION), "left").select(
-        *SESSION, "week", F.coalesce("page_type", F.lit("other")).alias("page_type"), F.coalesce("purchased", F.lit(False)).alias("purchased"), "views"
+    seen = counted_views(views).select(*SESSION, week_start("timestamp").alias("week"), "page").join(types, "page", "left").select(
+        *SESSION, "week", F.coalesce("page_type", F.lit("other")).alias("page_type"), F.lit(1).alias("views"), F.lit(False).alias("purchased")
     )
-    rows = rows.groupBy(*SESSION, *SIDES).agg(F.sum("views").alias("views"))
-    kept = lambda flags: F.struct(*[(F.col(c) if flag else F.lit(None).cast(rows.schema[c].dataType)).alias(c) for c, flag in zip(SIDES, flags)])
-    totals = rows.select(*SESSION, "views", F.explode(F.array(*[kept(flags) for flags in product((True, False), repeat=3)])).alias("total"))
+    none = [F.lit(None).cast(seen.schema[c].dataType).alias(c) for c in ("week", "page_type")]
+    bought = counted_transactions(transactions).select(*SESSION, *none, F.lit(0).alias("views"), F.lit(True).alias("purchased"))
+    rows = seen.unionAll(bought).groupBy(*SESSION, "week", "page_type").agg(F.sum("views").alias("views"), F.max("purchased").alias("purchased"))
+
+    first = lambda by, order: (F.row_number().over(Window.partitionBy(*SESSION, *by).orderBy(*order)) == 1).cast("long")
+    marked = rows.repartition(tasks, *SESSION).withColumn("purchased", F.max("purchased").over(Window.partitionBy(*SESSION))).where("views > 0").select(
+        "user_id", *SIDES, "views", F.lit(1).alias("of_both"), first(["week"], ["page_type"]).alias("of_week"),
+        first(["page_type"], ["week"]).alias("of_type"), first([], ["week", "page_type"]).alias("of_all"),
+    )
+    per_user = marked.groupBy("user_id", *SIDES).agg(*[F.sum(c).alias(c) for c in ("views", "of_both", "of_week", "of_type", "of_all")])
+
+    sessions = {(True, True): "of_both", (True, False): "of_week", (False, True): "of_type", (False, False): "of_all"}
+    kept = lambda flags: F.struct(
+        *[(F.col(c) if flag else F.lit(None).cast(per_user.schema[c].dataType)).alias(c) for c, flag in zip(SIDES, flags)],
+        F.col(sessions[flags[:2]]).alias("sessions"),
+    )
+    totals = per_user.repartition(tasks, "user_id").select("user_id", "views", F.explode(F.array(*[kept(flags) for flags in product((True, False), repeat=3)])).alias("total"))
     return (
-        totals.groupBy("total", *SESSION).agg(F.sum("views").alias("views"))
-        .groupBy("total", "user_id").agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("sessions"))
-        .groupBy("total").agg(F.sum("views").alias("views"), F.sum("sessions").alias("sessions"), F.count(F.lit(1)).alias("users"))
-        .select("total.*", "views", "sessions", "users")
+        totals.select("user_id", "views", "total.*")
+        .groupBy("user_id", *SIDES).agg(F.sum("views").alias("views"), F.sum("sessions").alias("sessions"))
+        .groupBy(*SIDES).agg(F.sum("views").alias("views"), F.sum("sessions").alias("sessions"), F.count(F.lit(1)).alias("users"))
     )
 
 
