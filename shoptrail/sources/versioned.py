@@ -80,9 +80,9 @@ def change_list(spark: SparkSession, path: str, change: Callable[[DataFrame], Da
 def load_batches(rows: DataFrame, path: str, batch: str = "batch") -> int:
     """Store ``rows``, each value of their column ``batch`` in a folder of its own; batches that the store has already are replaced."""
     spark, load = rows.sparkSession, uuid.uuid4().hex
-    named = rows.withColumnRenamed(batch, "batch").withColumn("folder", F.concat(F.lit(f"{load}-"), F.sha2("batch", 256)))
-    named.hint("rebalance", "folder").write.mode("append").partitionBy("folder").parquet(f"{path}/data")
-    new = named.select("folder", "batch").distinct()
+    named, folder = rows.withColumnRenamed(batch, "batch"), F.concat(F.lit(f"{load}-"), F.sha2("batch", 256))
+    named.hint("rebalance", "batch").withColumn("folder", folder).write.mode("append").partitionBy("folder").parquet(f"{path}/data")
+    new = named.select("batch").distinct().select(folder.alias("folder"), "batch")
     return change_list(spark, path, lambda old: old.join(new, "batch", "left_anti").select("folder", "batch").unionAll(new))
 
 
@@ -112,12 +112,13 @@ def merge_folders(spark: SparkSession, path: str, columns: str, large_bytes: int
         return 0
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{path}/data").select("path", "length")
     sizes = files.groupBy(F.regexp_extract("path", "/folder=([^/]+)/", 1).alias("folder")).agg(F.sum("length").alias("bytes"))
-    small = listed.join(sizes.where(F.col("bytes") < large_bytes), "folder", "left_semi").select("folder", "batch")
-    merged = small.select("folder").distinct().count()
+    sizes = sizes.where(F.col("bytes") < large_bytes).join(listed, "folder", "left_semi")
+    merged, total = sizes.agg(F.count(F.lit(1)), F.sum("bytes")).first()
     if merged < 2:
         return 0
-    into = uuid.uuid4().hex
-    _rows(spark, path, columns, small).drop("folder").hint("rebalance").write.parquet(f"{path}/data/folder={into}")
+    small, into = listed.join(sizes, "folder", "left_semi").select("folder", "batch"), uuid.uuid4().hex
+    # each task reads whole files one after the other, so no row is shuffled
+    _rows(spark, path, columns, small).drop("folder").coalesce(-(-total // large_bytes)).write.parquet(f"{path}/data/folder={into}")
     moved = small.withColumn("into", F.lit(into))
     change_list(spark, path, lambda old: old.join(moved, ["folder", "batch"], "left").select(F.coalesce("into", "folder").alias("folder"), "batch"))
     return merged

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shoptrail.sources import versioned
 
@@ -47,6 +48,16 @@ def test_merge_keeps_rows_batches_and_earlier_readers(spark, scratch, monkeypatc
     assert versioned.listed_batches(spark, scratch, versioned.latest_version(spark, scratch)).select("folder").distinct().count() == 1
 
 
+def test_a_merge_shuffles_no_rows(spark, scratch, monkeypatch):
+    for k in range(3):
+        versioned.load_batches(_frame(spark, (k, "a", f"b{k}")), scratch)
+    plans, write = {}, DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: plans.update({path: self._df._jdf.queryExecution().toString()}) or write(self, path))
+    assert versioned.merge_folders(spark, scratch, COLUMNS) == 3
+    [merge] = [plan for path, plan in plans.items() if "/data/folder=" in path]
+    assert "RebalancePartitions" not in merge and "Coalesce 1" in merge
+
+
 def test_a_version_is_published_once(spark, scratch):
     versioned.load_batches(_frame(spark, (1, "a", "b")), scratch)
     assert not versioned._publish(spark, scratch, 1, "late")
