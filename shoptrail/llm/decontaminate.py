@@ -65,19 +65,25 @@ def occurrences(docs: DataFrame, vocabulary: DataFrame, id_column: str, text_col
 
 
 class PhraseIndex:
-    """Postings of the rarest terms of ``phrase`` values: ``postings``, ``probes`` (the terms looked up for each phrase) and ``lengths`` of documents."""
+    """Postings of the rarest terms of distinct ``phrase`` values.
+
+    Has ``phrases`` with the number of each, ``postings``, ``probes`` (the terms looked up
+    for each numbered phrase) and the ``lengths`` of documents.
+    """
 
     def __init__(self, docs: DataFrame, phrases: DataFrame, id_column: str = "doc_id", text_column: str = "text"):
         spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "phrase-index")
-        terms = phrases.select("phrase", F.posexplode(F.split("phrase", " ")).alias("offset", "word")).withColumn("term", F.lower("word"))
+        # numbers are written once; postings, of which there are many, then carry no phrase texts
+        self.phrases = written_table(phrases.select("phrase", F.monotonically_increasing_id().alias("phrase_id")), "phrases")
+        terms = self.phrases.select("phrase_id", F.posexplode(F.split("phrase", " ")).alias("offset", "word")).withColumn("term", F.lower("word"))
         frequency = occurrences(docs, terms.select("term").distinct(), id_column, text_column).groupBy("term").agg(F.count("*").alias("postings"))
-        rarest = Window.partitionBy("phrase").orderBy("postings", "offset")
+        rarest = Window.partitionBy("phrase_id").orderBy("postings", "offset")
         (
             terms.join(frequency, "term", "left")
             .withColumn("postings", F.coalesce("postings", F.lit(0)))
             .withColumn("place", F.row_number().over(rarest))
             .where(F.col("place") <= PROBES)
-            .select("term", "phrase", "offset", "place", F.count("*").over(Window.partitionBy("phrase")).alias("needed"))
+            .select("term", "phrase_id", "offset", "place", F.count("*").over(Window.partitionBy("phrase_id")).alias("needed"))
             .write.parquet(f"{folder}/probes")
         )
         self.folder, self.probes = folder, spark.read.parquet(f"{folder}/probes")
@@ -95,11 +101,12 @@ class PhraseIndex:
 def proximity_matches(docs: DataFrame, items: DataFrame, slack: int = 3) -> DataFrame:
     """``doc_id``, ``item_id`` and ``start`` where a window's two rarest terms stand up to ``slack`` words nearer or farther than in the item."""
     windows = item_windows(items)
-    starts = PhraseIndex(docs, windows.select("phrase").distinct()).starts().withColumn("cell", F.floor(F.col("start") / (slack + 1)))
-    first = starts.where("place = 1").select("doc_id", "phrase", "start", F.explode(F.array(*[F.col("cell") + k for k in (-1, 0, 1)])).alias("cell"))
-    second = starts.where("place = 2").select("doc_id", "phrase", F.col("start").alias("other"), "cell")
-    near = first.join(second, ["doc_id", "phrase", "cell"]).where(F.abs(F.col("start") - F.col("other")) <= slack)
-    return near.join(windows, "phrase").select("doc_id", "item_id", F.greatest("start", F.lit(0)).alias("start")).distinct()
+    index = PhraseIndex(docs, windows.select("phrase").distinct())
+    starts = index.starts().withColumn("cell", F.floor(F.col("start") / (slack + 1)))
+    first = starts.where("place = 1").select("doc_id", "phrase_id", "start", F.explode(F.array(*[F.col("cell") + k for k in (-1, 0, 1)])).alias("cell"))
+    second = starts.where("place = 2").select("doc_id", "phrase_id", F.col("start").alias("other"), "cell")
+    near = first.join(second, ["doc_id", "phrase_id", "cell"]).where(F.abs(F.col("start") - F.col("other")) <= slack)
+    return near.join(index.phrases, "phrase_id").join(windows, "phrase").select("doc_id", "item_id", F.greatest("start", F.lit(0)).alias("start")).distinct()
 
 
 def phrase_matches(docs: DataFrame, phrases: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -107,9 +114,11 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, id_column: str = "doc_id
     spark, index = docs.sparkSession, PhraseIndex(docs, phrases, id_column, text_column)
     agreed = (
         index.starts()
-        .groupBy("doc_id", "phrase", "start")
-        .agg(F.count_distinct("offset").alias("found"), F.first("needed").alias("needed"))
-        .where("found = needed and start >= 0")
+        .where("start >= 0")
+        .groupBy("doc_id", "phrase_id", "start")
+        .agg(F.bit_or(F.expr("shiftleft(1, place)")).alias("found"), F.first("needed").alias("needed"))
+        .where("bit_count(found) = needed")
+        .join(index.phrases, "phrase_id")
     )
     agreed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase")).alias("candidates")).write.parquet(f"{index.folder}/candidates")
     candidates = spark.read.parquet(f"{index.folder}/candidates")
