@@ -155,3 +155,16 @@ def test_only_the_ends_of_sessions_with_purchases_are_kept_for_credits(spark):
     kept = {}
     reports.report_totals(v, t, lambda df, name: kept.setdefault(name, df))
     assert {(r.session_id, r.page) for r in kept["session-ends"].collect()} == {("S1", "Page0"), ("S1", "Page9")}
+
+
+def test_page_totals_and_session_ends_share_one_shuffle_of_views(spark, capsys):
+    views = [("U1", f"S{k % 7}", k, "Home") for k in range(50)]
+    v = spark.createDataFrame(views, "user_id string, session_id string, timestamp int, page string")
+    t = spark.createDataFrame([("U1", "S1", 20, "A")], "user_id string, session_id string, timestamp int, transaction string")
+    kept = {}
+    reports.report_totals(v, t, lambda df, name: kept.setdefault(name, df))
+    kept["view-totals"].collect()
+    capsys.readouterr()
+    kept["view-totals"].explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("REPARTITION_BY_COL") == 2 and "ReusedExchange" in plan
